@@ -2,8 +2,9 @@
 
 Each ``sql/<query>.sql`` states in DuckDB SQL what the query of that name
 returns over the landed tables, registered as views under their names.
-``sql/_bronze.sql`` and ``sql/_silver.sql`` define the shared bronze and
-silver rows as common table expressions prepended where used.
+``sql/_layers.sql`` defines the conformed, bronze and silver rows of both
+deliveries as common table expressions; a file starting with ``{layers}``
+gets them prepended (its own expressions then follow after a comma).
 """
 
 from __future__ import annotations
@@ -19,11 +20,10 @@ def _text(name: str) -> str:
 
 def query_sql(name: str) -> str:
     """The reference SQL of one query, with shared definitions expanded."""
-    body = _text(name)
-    prefix = []
-    if "{silver}" in body or "{bronze}" in body:
-        prefix.append(_text("_layers"))
-    return ("\n".join(prefix) + "\n" + body.replace("{silver}", "").replace("{bronze}", "")).strip()
+    body = _text(name).strip()
+    if body.startswith("{layers}"):
+        body = _text("_layers").rstrip() + "\n" + body[len("{layers}"):].lstrip()
+    return body
 
 
 def all_sql() -> dict[str, str]:
