@@ -29,18 +29,20 @@ def require_columns(df: DataFrame, names: list[str], what: str = "delivery") ->
         raise ValueError(f"{what} lacks expected columns: {', '.join(missing)}")
 
 
-def conform_schema(raw: DataFrame) -> DataFrame:
+def conform_schema(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Select the 33 kept columns by name, typed as bronze declares them.
 
-    Extra columns are dropped and a missing one is an error.  Numeric text
-    that is not a plain decimal number becomes null; other text is kept.
+    Extra columns are dropped (except those named in ``carry``, kept as
+    they are after the kept columns) and a missing one is an error.
+    Numeric text that is not a plain decimal number becomes null; other
+    text is kept.
     """
-    require_columns(raw, schema.KEPT_NAMES)
+    require_columns(raw, schema.KEPT_NAMES + list(carry))
     cols = [
         (strict_double(name) if kind == "double" else F.col(name)).alias(name)
         for name, kind in schema.KEPT_COLUMNS
     ]
-    return raw.select(*cols)
+    return raw.select(*cols, *carry)
 
 
 def valid_rows(df: DataFrame) -> DataFrame:
