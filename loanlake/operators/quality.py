@@ -4,7 +4,8 @@ A rule names a layer (``bronze`` or ``silver``), a column and a kind:
 ``not_null``, ``unique``, ``pattern``, ``accepted_values`` or ``range``.
 The rules table is configuration (a few dozen rows); it is read to build
 the aggregate expressions, and every layer is then scanned once with all
-of its rules side by side.
+of its rules side by side.  A rule whose pattern or value list is null
+cannot be judged and counts no violations, as in SQL's three-valued logic.
 """
 
 from __future__ import annotations
@@ -29,10 +30,13 @@ def violations(rule: Row, layer: DataFrame) -> Column:
     if kind == "unique":
         return F.count(c) - F.count_distinct(c)
     if kind == "pattern":
+        if rule["pattern"] is None:
+            return F.lit(0)
         return F.count_if(present & ~full_match(c.cast("string"), rule["pattern"]))
     if kind == "accepted_values":
-        allowed = list(rule["accepted_values"] or [])
-        return F.count_if(present & ~c.cast("string").isin(allowed))
+        if rule["accepted_values"] is None:
+            return F.lit(0)
+        return F.count_if(present & ~c.cast("string").isin(list(rule["accepted_values"])))
     if kind == "range":
         as_number = c.cast("double")
         bad = F.isnan(as_number)

@@ -60,3 +60,9 @@ def assert_matches(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digi
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}"
     )
+
+
+def plan_text(df: DataFrame) -> str:
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
