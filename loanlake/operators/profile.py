@@ -21,6 +21,27 @@ def _rows_of(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row.select(F.inline(F.array(*structs)))
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal of ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """A quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stack(df: DataFrame, rows: list[list[str]], names: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """One output row per entry of ``rows`` (lists of SQL expressions).
+
+    The whole fan-out is one ``stack`` generator, parsed once in the JVM,
+    however many columns a wide table has.
+    """
+    body = ", ".join(e for r in rows for e in r)
+    kept = [sql_name(k) for k in keep]
+    return df.selectExpr(*kept, f"stack({len(rows)}, {body}) AS ({', '.join(names)})")
+
+
 def _type_name(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 
@@ -38,31 +59,39 @@ def _value_text(df: DataFrame, name: str) -> Column:
     return c.cast("string")
 
 
+def _value_sql(df: DataFrame, name: str) -> str:
+    """SQL form of ``_value_text``."""
+    c = sql_name(name)
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING)"
+    return f"CAST({c} AS STRING)"
+
+
 def _stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column position, value text) for every cell of ``columns``."""
-    fan = F.array(
-        *[F.struct(F.lit(i + 1).alias("pos"), _value_text(df, c).alias("v")) for i, c in enumerate(columns)]
-    )
-    return df.select(F.inline(fan))
+    return stack(df, [[str(i + 1), _value_sql(df, c)] for i, c in enumerate(columns)], ["pos", "v"])
 
 
 def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count, column count and column types of each table."""
     parts = []
     for table_name, df in tables.items():
-        n_cols = len(df.columns)
-        structs = [
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).alias("col_position"),
-                F.lit(_type_name(df, c)).alias("data_type"),
-                F.col("row_count"),
-                F.lit(n_cols).alias("column_count"),
-            )
+        rows = [
+            [sql_text(c), str(i + 1), sql_text(_type_name(df, c))]
             for i, c in enumerate(df.columns)
         ]
-        parts.append(_rows_of(df.agg(F.count(F.lit(1)).alias("row_count")), structs))
+        counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+        long = stack(counted, rows, ["column_name", "col_position", "data_type"], keep=("row_count",))
+        parts.append(
+            long.select(
+                F.lit(table_name).alias("table_name"),
+                "column_name",
+                F.col("col_position").cast("int").alias("col_position"),
+                "data_type",
+                "row_count",
+                F.lit(len(df.columns)).alias("column_count"),
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -75,20 +104,23 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.when(whole > 0, F.round(exact, 2).cast("double"))
 
 
+def _null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, col_position, null_count, rows): one aggregate, then a stack."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(columns)]
+    rows = [[sql_text(c), str(i + 1), f"__n{i}"] for i, c in enumerate(columns)]
+    long = stack(df.agg(*aggs), rows, ["column_name", "col_position", "null_count"], keep=("__rows",))
+    return long.select(
+        "column_name", F.col("col_position").cast("int").alias("col_position"), "null_count", "__rows"
+    )
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """Null count and null percentage (two decimals) of every column."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)]
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(i + 1).alias("col_position"),
-            F.col(f"__n{i}").alias("null_count"),
-            _pct(F.col(f"__n{i}"), F.col("__rows")).alias("null_pct"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _rows_of(df.agg(*aggs), structs)
+    counts = _null_counts(df, df.columns)
+    return counts.select(
+        "column_name", "col_position", "null_count", _pct(F.col("null_count"), F.col("__rows")).alias("null_pct")
+    )
 
 
 def null_ranking(profile: DataFrame) -> DataFrame:
@@ -104,13 +136,7 @@ def null_ranking(profile: DataFrame) -> DataFrame:
 
 def null_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Null count of each chosen column."""
-    cols = columns or df.columns
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("null_count"))
-        for i, c in enumerate(cols)
-    ]
-    return _rows_of(agg, structs)
+    return _null_counts(df, columns or df.columns).select("column_name", "null_count")
 
 
 def distinct_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -173,11 +199,8 @@ def pattern_violations(df: DataFrame, checks: list[tuple[str, str]] | None = Non
             for i, (c, p) in enumerate(checks)
         ]
     )
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("pattern"), F.col(f"__v{i}").alias("violations"))
-        for i, (c, p) in enumerate(checks)
-    ]
-    return _rows_of(agg, structs)
+    rows = [[sql_text(c), sql_text(p), f"__v{i}"] for i, (c, p) in enumerate(checks)]
+    return stack(agg, rows, ["column_name", "pattern", "violations"])
 
 
 PERCENT_SIGNS: list[tuple[str, str]] = [("int_rate", "%"), ("revol_util", "%")]
@@ -187,11 +210,8 @@ def substring_count(df: DataFrame, pairs: list[tuple[str, str]] | None = None) -
     """Rows whose raw text contains a literal needle (case-sensitive)."""
     pairs = pairs or PERCENT_SIGNS
     agg = df.agg(*[F.count_if(F.col(c).contains(s)).alias(f"__s{i}") for i, (c, s) in enumerate(pairs)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.lit(s).alias("needle"), F.col(f"__s{i}").alias("rows_containing"))
-        for i, (c, s) in enumerate(pairs)
-    ]
-    return _rows_of(agg, structs)
+    rows = [[sql_text(c), sql_text(s), f"__s{i}"] for i, (c, s) in enumerate(pairs)]
+    return stack(agg, rows, ["column_name", "needle", "rows_containing"])
 
 
 CATEGORICAL = ["loan_status", "term", "emp_length"]
@@ -239,43 +259,30 @@ def range_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             for f in df.schema.fields
             if isinstance(f.dataType, (NumericType, DateType)) and not f.name.startswith("_")
         ]
-    aggs, structs = [], []
+    aggs, rows = [], []
     for i, c in enumerate(columns):
         dtype = df.schema[c].dataType
-        is_date = isinstance(dtype, DateType)
         col = F.col(c)
         if isinstance(dtype, (DoubleType, FloatType)):
             col = F.when(~F.isnan(col), col)
         aggs += [F.min(col).alias(f"__lo{i}"), F.max(col).alias(f"__hi{i}")]
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        none_num, none_date = F.lit(None).cast("double"), F.lit(None).cast("date")
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                (none_num if is_date else lo.cast("double")).alias("min_number"),
-                (none_num if is_date else hi.cast("double")).alias("max_number"),
-                (lo if is_date else none_date).alias("min_date"),
-                (hi if is_date else none_date).alias("max_date"),
-            )
-        )
-    return _rows_of(df.agg(*aggs), structs)
+        if isinstance(dtype, DateType):
+            rows.append([sql_text(c), "CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)", f"__lo{i}", f"__hi{i}"])
+        else:
+            rows.append([sql_text(c), f"CAST(__lo{i} AS DOUBLE)", f"CAST(__hi{i} AS DOUBLE)",
+                         "CAST(NULL AS DATE)", "CAST(NULL AS DATE)"])
+    return stack(df.agg(*aggs), rows, ["column_name", "min_number", "max_number", "min_date", "max_date"])
 
 
 def sparse_columns(df: DataFrame, threshold: float = 0.9, keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns more than ``threshold`` null, marked for dropping unless kept."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(df.columns)]
-    structs = []
-    for i, c in enumerate(df.columns):
-        frac = F.try_divide(F.col(f"__n{i}").cast("double"), F.col("__rows").cast("double"))
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                frac.alias("null_fraction"),
-                ((frac > F.lit(threshold)) & F.lit(c not in keep)).alias("to_drop"),
-            )
-        )
-    return _rows_of(df.agg(*aggs), structs)
+    counts = _null_counts(df, df.columns)
+    frac = F.try_divide(F.col("null_count").cast("double"), F.col("__rows").cast("double"))
+    return counts.select(
+        "column_name",
+        frac.alias("null_fraction"),
+        ((frac > F.lit(threshold)) & ~F.col("column_name").isin(list(keep))).alias("to_drop"),
+    )
 
 
 def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
@@ -362,14 +369,8 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
         F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k).alias(f"__d{i}")
         for i, c in enumerate(df.columns)
     ]
-    structs = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.hll_sketch_estimate(F.col(f"__d{i}")).cast("double").alias("approx_distinct"),
-        )
-        for i, c in enumerate(df.columns)
-    ]
-    return _rows_of(df.agg(*aggs), structs)
+    rows = [[sql_text(c), f"CAST(hll_sketch_estimate(__d{i}) AS DOUBLE)"] for i, c in enumerate(df.columns)]
+    return stack(df.agg(*aggs), rows, ["column_name", "approx_distinct"])
 
 
 def valid_raw(df: DataFrame) -> DataFrame:
