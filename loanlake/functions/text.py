@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One or more ASCII digits and nothing else; `\z` rejects a trailing newline.
-DIGITS_ONLY = r"^[0-9]+\z"
-# A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 FIRST_DIGIT_RUN = r"([0-9]+)"
+ASCII_DIGITS = "0123456789"
+# Characters a plain decimal number may hold, with the outer white space
+# that Spark's cast ignores.
+DECIMAL_CHARS = ASCII_DIGITS + ".+-" + " \t\n\r\f\x0b"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,8 +22,13 @@ def _col(c: str | Column) -> Column:
 
 
 def digits_only(c: str | Column) -> Column:
-    """True when the text is one or more ASCII digits; null stays null."""
-    return _col(c).rlike(DIGITS_ONLY)
+    """True when the text is one or more ASCII digits; null stays null.
+
+    Checked by deleting the digits (``translate``), which is cheaper than a
+    regular expression on every row.
+    """
+    text = _col(c)
+    return (F.length(text) > 0) & (F.length(F.translate(text, ASCII_DIGITS, "")) == 0)
 
 
 def full_match(c: str | Column, pattern: str) -> Column:
@@ -40,11 +45,14 @@ def strict_double(c: str | Column) -> Column:
     """Parse text as a double; anything but a plain decimal number is null.
 
     Outer white space is ignored.  Spark's own cast also accepts forms such
-    as ``1d``, ``0x1p3`` or ``NaN``; a delivery never means those, so they
-    are rejected like ``13.99%`` or ``1,000``.
+    as ``1e5``, ``1d``, ``0x1p3`` or ``NaN``; a delivery never means those,
+    so text holding anything but digits, a point, a sign or outer white
+    space is rejected, like ``13.99%`` or ``1,000``.  The cast rejects
+    misplaced signs, points and inner spaces.
     """
-    text = strip_outer_space(c)
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    text = _col(c)
+    plain_chars = F.length(F.translate(text, DECIMAL_CHARS, "")) == 0
+    return F.when(plain_chars, text.try_cast("double"))
 
 
 def first_int(c: str | Column) -> Column:

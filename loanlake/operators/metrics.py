@@ -262,68 +262,79 @@ def roll_rates(previous: DataFrame, current: DataFrame) -> DataFrame:
 def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
     """Project the bucket mix of open balances by repeating the roll-rate matrix.
 
-    ``rates`` is a roll-rate table: a few dozen rows, bounded by the number
-    of buckets squared.  It is checkpointed once, and so is each month's
-    state vector, so the iteration's plan stays flat instead of growing
-    with every month.  A state never seen as a source, or whose shares are
-    all null, is absorbing.  Needs the session's checkpoint folder.
+    ``rates`` is a roll-rate table, at most (number of buckets)^2 rows
+    whatever the size of the book.  It is folded into one row holding the
+    state list, the transition matrix and the opening mix, and the
+    ``horizon`` matrix-vector products run as higher-order array functions
+    inside that row: one job, no iteration on the driver, a plan of fixed
+    size.  A state never seen as a source, or whose shares are all null,
+    is absorbing: it keeps its whole balance.
     """
-    rates = rates.checkpoint(eager=True)
-    states = (
-        rates.select(F.col("from_bucket").alias("state"))
-        .union(rates.select(F.col("to_bucket").alias("state")))
-        .distinct()
-    )
-    active = (
-        rates.groupBy("from_bucket")
-        .agg(F.count("balance_share").alias("known"))
-        .where(F.col("known") > 0)
-        .select(F.col("from_bucket").alias("state"))
-    )
-    moves = rates.join(active, rates.from_bucket == active.state, "left_semi").select(
-        F.col("from_bucket").alias("src"),
-        F.col("to_bucket").alias("dst"),
-        F.coalesce(F.col("balance_share"), F.lit(0.0)).alias("p"),
-    )
-    absorbing = states.join(active, "state", "left_anti").select(
-        F.col("state").alias("src"), F.col("state").alias("dst"), F.lit(1.0).alias("p")
-    )
-    matrix = moves.unionByName(absorbing).checkpoint(eager=True)
-    states = states.checkpoint(eager=True)
-    opening = rates.groupBy(F.col("from_bucket").alias("state")).agg(
-        F.sum("opening_balance").alias("balance")
-    )
-    total = F.sum("balance").over(Window.partitionBy())
-    share = (
-        states.join(opening, "state", "left")
-        .select("state", F.coalesce(F.col("balance"), F.lit(0.0)).alias("balance"))
-        .select(
-            F.lit(0).alias("month_index"),
-            "state",
-            F.coalesce(ratio(F.col("balance"), total), F.lit(0.0)).alias("share"),
-        )
-        .checkpoint(eager=True)
-    )
-    months = [share]
-    for k in range(1, horizon + 1):
-        moved = (
-            share.join(matrix, share.state == matrix.src)
-            .groupBy(F.col("dst").alias("state"))
-            .agg(F.sum(F.col("share") * F.col("p")).alias("share"))
+    folded = rates.agg(
+        F.array_sort(
+            F.array_distinct(F.concat(F.collect_list("from_bucket"), F.collect_list("to_bucket")))
+        ).alias("__states"),
+        F.collect_list(
+            F.struct(
+                F.col("from_bucket").alias("src"),
+                F.col("to_bucket").alias("dst"),
+                F.col("balance_share").alias("p"),
+                F.col("opening_balance").alias("balance"),
+            )
+        ).alias("__moves"),
+    )
+    states, moves = F.col("__states"), F.col("__moves")
+    last = F.size(states) - 1
+
+    def state(i: Column) -> Column:
+        return F.element_at(states, i + 1)
+
+    def is_active(a: Column) -> Column:
+        return F.exists(moves, lambda m: (m["src"] == a) & m["p"].isNotNull())
+
+    def prob(i: Column, j: Column) -> Column:
+        a, b = state(i), state(j)
+        observed = F.aggregate(
+            F.filter(moves, lambda m: (m["src"] == a) & (m["dst"] == b)),
+            F.lit(0.0),
+            lambda acc, m: acc + F.coalesce(m["p"], F.lit(0.0)),
         )
-        share = (
-            states.join(moved, "state", "left")
-            .select(F.lit(k).alias("month_index"), "state", F.coalesce(F.col("share"), F.lit(0.0)).alias("share"))
-            .checkpoint(eager=True)
+        return F.when(is_active(a), observed).otherwise(F.when(i == j, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+    matrix = F.transform(F.sequence(F.lit(0), last), lambda i: F.transform(F.sequence(F.lit(0), last), lambda j: prob(i, j)))
+    opening = F.transform(
+        states,
+        lambda a: F.aggregate(
+            F.filter(moves, lambda m: m["src"] == a), F.lit(0.0), lambda acc, m: acc + F.coalesce(m["balance"], F.lit(0.0))
+        ),
+    )
+    with_matrix = folded.select(states.alias("__s"), matrix.alias("__p"), opening.alias("__opening"))
+    states, last = F.col("__s"), F.size(F.col("__s")) - 1
+    total = F.aggregate(F.col("__opening"), F.lit(0.0), lambda acc, x: acc + x)
+    start = F.transform(F.col("__opening"), lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
+    p = F.col("__p")
+
+    def step(v: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), last),
+            lambda j: F.aggregate(
+                F.sequence(F.lit(0), last),
+                F.lit(0.0),
+                lambda acc, i: acc + F.element_at(v, i + 1) * F.element_at(F.element_at(p, i + 1), j + 1),
+            ),
         )
-        months.append(share)
-    out = months[0]
-    for m in months[1:]:
-        out = out.unionByName(m)
-    return out.select(
-        F.col("month_index").cast("int").alias("month_index"),
-        F.col("state").alias("bucket"),
-        F.col("share").alias("balance_share"),
+
+    path = F.aggregate(
+        F.sequence(F.lit(1), F.lit(horizon)),
+        F.array(start),
+        lambda acc, k: F.concat(acc, F.array(step(F.element_at(acc, -1)))),
+    )
+    months = with_matrix.select(F.col("__s").alias("__names"), F.posexplode(path).alias("__k", "__mix"))
+    cells = months.select("__names", "__k", F.posexplode("__mix").alias("__i", "__share"))
+    return cells.select(
+        F.col("__k").cast("int").alias("month_index"),
+        F.element_at(F.col("__names"), F.col("__i") + 1).alias("bucket"),
+        F.col("__share").alias("balance_share"),
     )
 
 

@@ -25,7 +25,7 @@ from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
 from loanlake.sources.delivery import read_delivery
-from loanlake.sources.workspace import checkpoint_root, new_folder
+from loanlake.sources.workspace import new_folder
 
 EXTRACT = "loan_extract"
 DELTA = "loan_delta"
@@ -358,8 +358,7 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Roll rates projected month by month; checkpoints go to the session's folder."""
-    checkpoint_root(spark)
+    """Roll rates projected month by month."""
     return metrics.roll_rate_projection(roll_rates(spark, data_dir), horizon)
 
 

@@ -89,19 +89,31 @@ def conflicting_ids(batch: DataFrame, key: str = "id") -> DataFrame:
     return batch.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The published version folder of a versioned table, if any."""
-    pointer = f"{table_root}/_current"
-    if not path_exists(spark, pointer):
+    """The latest published version folder of a versioned table, if any."""
+    fs, marks = _fs(spark, f"{table_root}/_published")
+    if not fs.exists(marks):
         return None
-    return spark.read.text(pointer).first()[0].strip()
+    names = [str(st.getPath().getName()) for st in fs.listStatus(marks)]
+    versions = sorted(n for n in names if n.startswith("v"))
+    return versions[-1] if versions else None
 
 
 def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
-    """Point readers at ``version``; one small file written last, replacing the pointer."""
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table_root}/_current"
-    )
+    """Publish ``version`` by creating its marker file, after its data is written.
+
+    Markers are only ever added, never replaced: readers take the highest
+    one, so they see either the previous version or the new one whole.
+    """
+    fs, mark = _fs(spark, f"{table_root}/_published/{version}")
+    out = fs.create(mark, False)
+    out.close()
 
 
 def read_versioned(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:

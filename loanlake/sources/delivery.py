@@ -30,11 +30,25 @@ def read_delivery(
     pass and is meant for exploration, never for ingestion.
     """
     if fmt != "csv":
-        return spark.read.format(fmt).load(path)
+        return spread(spark.read.format(fmt).load(path))
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if infer_types:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return spread(reader.csv(path))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a delivery that arrives in fewer splits than the cluster has cores.
+
+    A gzip file, or a Parquet file of one row group, is read by a single
+    task; all per-row parsing after it would run there too.  A round-robin
+    repartition (even, whatever the keys) hands that work to every core.
+    Deliveries that already have enough splits are left as they are.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.rdd().getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def text_schema(names: list[str]) -> StructType:
