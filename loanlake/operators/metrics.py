@@ -85,18 +85,22 @@ def portfolio_performance(silver: DataFrame) -> DataFrame:
 
 
 def delinquency_ageing(silver: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Loans and outstanding principal per bucket and months since last payment."""
-    ref = _as_of(silver, as_of)
+    """Loans and outstanding principal per bucket and months since last payment.
+
+    One scan: rows are first folded per (bucket, last payment month); the
+    default ``as_of`` (latest payment month) is then read off those few
+    folded rows instead of a second pass over the table.
+    """
+    folded = silver.groupBy("delinquency_bucket", F.col("last_pymnt_d_parsed").alias("paid")).agg(
+        F.count(F.lit(1)).alias("loans"), money_sum("out_prncp").alias("principal")
+    )
+    ref = F.lit(as_of).cast("date") if as_of is not None else F.max("paid").over(Window.partitionBy())
     return (
-        silver.select(
-            "delinquency_bucket",
-            months_apart(F.col("last_pymnt_d_parsed"), ref).alias("months_since_payment"),
-            "out_prncp",
-        )
+        folded.select("*", months_apart(F.col("paid"), ref).alias("months_since_payment"))
         .groupBy("delinquency_bucket", "months_since_payment")
         .agg(
-            F.count(F.lit(1)).alias("loans"),
-            money_sum("out_prncp").cast("double").alias("outstanding_principal"),
+            F.sum("loans").alias("loans"),
+            F.sum("principal").cast("double").alias("outstanding_principal"),
         )
     )
 
@@ -150,51 +154,53 @@ def vintage_curves(silver: DataFrame, as_of: date | None = None, by: tuple[str,
 
     A bad loan counts from its last payment month, or from month 0 when
     that is missing or precedes issue.  Months on book run without gaps
-    from 0 to the cohort's age at ``as_of`` (default: latest payment month).
-    Null group values form their own group.
+    from 0 to the cohort's age at ``as_of`` (default: latest payment month
+    of any row).  Null group values form their own group.
+
+    The table is scanned once: rows fold to (cohort, group, bad offset)
+    counts, and everything after works on those folded rows, bounded by
+    months x groups x months whatever the size of the book.
     """
-    ref = _as_of(silver, as_of)
     cohort = F.col("issue_d_parsed")
     keys = ["cohort", *by]
     bad_month = F.greatest(F.col("last_pymnt_d_parsed"), cohort)
-    counted = (
-        silver.where(cohort.isNotNull() & (cohort <= ref))
-        .select(
+    folded = (
+        silver.select(
             cohort.alias("cohort"),
             *by,
             F.when(is_bad(), months_apart(cohort, bad_month)).alias("bad_offset"),
+            "last_pymnt_d_parsed",
         )
         .groupBy(*keys, "bad_offset")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max("last_pymnt_d_parsed").alias("paid"))
     )
-    sizes = counted.groupBy(*keys).agg(F.sum("n").alias("cohort_loans"))
-    grid = sizes.select(
+    ref = F.lit(as_of).cast("date") if as_of is not None else F.max("paid").over(Window.partitionBy())
+    group = Window.partitionBy(*keys)
+    dated = folded.select(
         *keys,
-        "cohort_loans",
-        F.explode(F.sequence(F.lit(0), months_apart(F.col("cohort"), ref))).alias("months_on_book"),
-        F.lit(0).cast("bigint").alias("bad"),
-    )
-    bads = counted.where(F.col("bad_offset").isNotNull()).select(
-        *keys,
-        F.lit(None).cast("bigint").alias("cohort_loans"),
-        F.col("bad_offset").alias("months_on_book"),
-        F.col("n").alias("bad"),
-    )
-    # Union then group (not join) so null group values match each other.
+        "bad_offset",
+        "n",
+        F.sum("n").over(group).alias("cohort_loans"),
+        months_apart(F.col("cohort"), ref).alias("age"),
+        F.row_number().over(group.orderBy(F.asc_nulls_first("bad_offset"))).alias("first"),
+    ).where(F.col("cohort").isNotNull() & (F.col("age") >= 0))
+    cell = lambda m, bad: F.struct(m.cast("int").alias("m"), bad.cast("bigint").alias("bad"))
+    grid = F.transform(F.sequence(F.lit(0), F.col("age")), lambda m: cell(m, F.lit(0)))
+    own = F.when(F.col("bad_offset").isNotNull(), F.array(cell(F.col("bad_offset"), F.col("n")))).otherwise(
+        F.array().cast("array<struct<m:int,bad:bigint>>")
+    )
+    contributions = F.when(F.col("first") == 1, F.concat(grid, own)).otherwise(own)
     cells = (
-        grid.unionByName(bads)
-        .groupBy(*keys, "months_on_book")
+        dated.select(*keys, "cohort_loans", "age", F.inline(contributions))
+        .where(F.col("m") <= F.col("age"))
+        .groupBy(*keys, "m")
         .agg(F.max("cohort_loans").alias("cohort_loans"), F.sum("bad").alias("bad"))
-        .where(F.col("cohort_loans").isNotNull())
-    )
-    running = (
-        Window.partitionBy(*keys).orderBy("months_on_book")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    running = Window.partitionBy(*keys).orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = F.sum("bad").over(running)
     return cells.select(
         *keys,
-        F.col("months_on_book").cast("int").alias("months_on_book"),
+        F.col("m").alias("months_on_book"),
         "cohort_loans",
         cumulative.alias("cumulative_bad"),
         ratio(cumulative, F.col("cohort_loans")).alias("cumulative_bad_rate"),

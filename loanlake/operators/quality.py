@@ -49,17 +49,25 @@ def violations(rule: Row, layer: DataFrame) -> Column:
 
 
 def quality_checks(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
-    """Violations of every rule against its layer, one row per rule."""
-    by_layer: dict[str, list[Row]] = {}
+    """Violations of every rule against its layer, one row per rule.
+
+    Layers given as the same DataFrame (for example silver standing for
+    bronze too, as it holds every bronze column and row unchanged) share one
+    aggregation, so the table is scanned once for all their rules.
+    """
+    by_frame: dict[int, list[tuple[str, Row]]] = {}
+    frames: dict[int, DataFrame] = {}
     for rule in rules.orderBy("rule_id").collect():
         if rule["layer"] not in layers:
             raise ValueError(f"rule {rule['rule_id']} names unknown layer {rule['layer']}")
-        by_layer.setdefault(rule["layer"], []).append(rule)
+        frame = layers[rule["layer"]]
+        frames[id(frame)] = frame
+        by_frame.setdefault(id(frame), []).append((rule["layer"], rule))
     parts = []
-    for layer_name, layer_rules in by_layer.items():
-        layer = layers[layer_name]
+    for key, layer_rules in by_frame.items():
+        layer = frames[key]
         aggs = [F.count(F.lit(1)).alias("__rows")]
-        aggs += [violations(r, layer).cast("bigint").alias(f"__v{i}") for i, r in enumerate(layer_rules)]
+        aggs += [violations(r, layer).cast("bigint").alias(f"__v{i}") for i, (_, r) in enumerate(layer_rules)]
         structs = [
             F.struct(
                 F.lit(r["rule_id"]).alias("rule_id"),
@@ -70,7 +78,7 @@ def quality_checks(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
                 F.col(f"__v{i}").alias("violations"),
                 (F.col(f"__v{i}") == 0).alias("passed"),
             )
-            for i, r in enumerate(layer_rules)
+            for i, (_, r) in enumerate(layer_rules)
         ]
         parts.append(layer.agg(*aggs).select(F.inline(F.array(*structs))))
     out = parts[0]

@@ -315,8 +315,10 @@ def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules of both layers in one pass: silver rows are bronze rows plus derived columns."""
     rules = spark.read.parquet(table_path(data_dir, RULES))
-    return quality.quality_checks(rules, {"bronze": bronze_of(spark, data_dir), "silver": silver_of(spark, data_dir)})
+    silver = silver_of(spark, data_dir)
+    return quality.quality_checks(rules, {"bronze": silver, "silver": silver})
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
