@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import math
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.functions import normalize_title
@@ -100,11 +101,21 @@ def approx_top_titles(valid: DataFrame, k: int = 399, report_share: float = 0.00
     With ``k = 399`` every estimate is within 0.25% of ``N`` (non-null
     titles) below the true count; returning estimates of at least 0.75% of
     ``N`` therefore returns every title above 1% and none below 0.5%.
+
+    Estimates sum to at most ``N``, so at most ``1 / report_share`` titles
+    can reach the threshold: a distributed top-k over the merged summaries
+    keeps those candidates plus the total row (whose count ``N`` outranks
+    every title), and the threshold is applied to those few rows.  The
+    delivery is read and summarised once.
     """
     titles = valid.select(normalize_title("emp_title").alias("title_norm"))
     summaries = titles.mapInPandas(misra_gries("title_norm", k, spill_at=20 * k), "title_norm string, est long")
     merged = summaries.groupBy("title_norm").agg(F.sum("est").alias("est"))
-    n_titles = merged.where(F.col("title_norm").isNull()).select(F.sum("est")).scalar()
-    return merged.where(
-        F.col("title_norm").isNotNull() & (F.col("est") >= F.lit(report_share) * n_titles)
-    ).select("title_norm", F.col("est").alias("approx_loans"))
+    keep = math.ceil(1 / report_share) + 2
+    top = merged.orderBy(F.desc("est"), F.asc_nulls_first("title_norm")).limit(keep)
+    n_titles = F.max(F.when(F.col("title_norm").isNull(), F.col("est"))).over(Window.partitionBy())
+    return (
+        top.select("title_norm", "est", n_titles.alias("n"))
+        .where(F.col("title_norm").isNotNull() & (F.col("est") >= F.lit(report_share) * F.col("n")))
+        .select("title_norm", F.col("est").alias("approx_loans"))
+    )
