@@ -10,17 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, FloatType, IntegralType, NumericType, DecimalType
+from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
 
 from loanlake import schema
 from loanlake.functions import digits_only, full_match, normalize_title
 
 
-def _rows_of(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
-    """Turn the single row of an aggregate into one row per struct."""
-    return agg_row.select(F.inline(F.array(*structs)))
-
-
 def sql_text(value: str) -> str:
     """A SQL string literal of ``value``."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -46,21 +41,12 @@ def _type_name(df: DataFrame, name: str) -> str:
     return df.schema[name].dataType.simpleString()
 
 
-def _value_text(df: DataFrame, name: str) -> Column:
+def _value_sql(df: DataFrame, name: str) -> str:
     """A column's value as text that compares the way the value does.
 
     Doubles compare by value: ``-0.0`` equals ``0.0`` and every NaN is one
     value.  Other types compare exactly through their text form.
     """
-    c = F.col(name)
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (DoubleType, FloatType)):
-        c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
-    return c.cast("string")
-
-
-def _value_sql(df: DataFrame, name: str) -> str:
-    """SQL form of ``_value_text``."""
     c = sql_name(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE CAST({c} AS DOUBLE) END AS STRING)"

@@ -15,7 +15,6 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanlake import schema
 from loanlake.operators import clean, compare, ingest, metrics, profile, quality, sketches

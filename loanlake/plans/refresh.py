@@ -14,7 +14,6 @@ from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
 from loanlake.sources.delivery import read_delivery
-from loanlake.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
