@@ -27,6 +27,7 @@ class IngestReport:
     rows_kept: int
     rows_discarded: int
     rows_written: int
+    rows_quarantined: int | None = None
 
 
 def observed_bronze(raw: DataFrame, stamp: RunStamp, source_file: str) -> tuple[DataFrame, Observation]:
@@ -57,11 +58,27 @@ def ingest_raw(
     source_file: str,
     mode: str = "overwrite",
     rebalance: bool = False,
+    quarantine_path: str | None = None,
+    source: str | None = None,
 ) -> IngestReport:
-    """Write the bronze rows of an already-read delivery and report counts."""
+    """Write the bronze rows of an already-read delivery and report counts.
+
+    With ``quarantine_path`` the discarded rows are appended there too,
+    with their reason, source name and lineage; that second write reads
+    only the id and context columns of the delivery.
+    """
     rows, obs = observed_bronze(raw, stamp, source_file)
     tables.write_partitioned(rows, bronze_path, mode=mode, rebalance=rebalance)
     report = _report(obs)
+    if quarantine_path is not None:
+        rejects = ingest.quarantine_rows(raw, source or ingest.base_name(source_file), source_file, stamp.batch_id)
+        q_obs = Observation("quarantine")
+        rejects.observe(q_obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
+            "source"
+        ).parquet(quarantine_path)
+        report = IngestReport(
+            report.rows_read, report.rows_kept, report.rows_discarded, report.rows_written, int(q_obs.get["rows"])
+        )
     log.info("bronze %s: %s", bronze_path, report)
     return report
 

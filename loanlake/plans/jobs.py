@@ -100,7 +100,10 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _side(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    return ingest.side_table(raw(spark, data_dir), schema.SIDE_FAMILIES[family])
+    """A sparse column family of the extract written as its own table, read back."""
+    path = new_folder(spark, f"{family}-side-table")
+    refresh.write_side_table(raw(spark, data_dir), schema.SIDE_FAMILIES[family], path)
+    return spark.read.parquet(path).select("id", *schema.SIDE_FAMILIES[family])
 
 
 def hardship_side_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,14 +215,21 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def junk_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discarded rows of both deliveries, quarantined with their reason."""
-    path = new_folder(spark, "quarantine")
+    """Both deliveries ingested into bronze with their discarded rows quarantined alongside."""
+    root = new_folder(spark, "lake")
+    quarantine = f"{root}/quarantine"
     for name in (EXTRACT, DELTA):
-        refresh.quarantine_delivery(
-            spark, name, table_path(data_dir, name), path, STAMPS[name][0].batch_id, fmt="parquet"
+        bronze_job.ingest_raw(
+            raw(spark, data_dir, name),
+            f"{root}/bronze",
+            STAMPS[name][0],
+            table_path(data_dir, name),
+            mode="overwrite" if name == EXTRACT else "append",
+            quarantine_path=quarantine,
+            source=name,
         )
     cols = ["source", "id", "reason", "loan_amnt", "issue_d", "loan_status", "_source_file", "_batch_id"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.parquet(quarantine).select(*cols)
 
 
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

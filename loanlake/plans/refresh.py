@@ -13,7 +13,6 @@ from loanlake.plans import bronze as bronze_job
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
-from loanlake.sources.delivery import read_delivery
 
 log = logging.getLogger(__name__)
 
@@ -47,28 +46,15 @@ def full_refresh(
     return report
 
 
-@dataclass(frozen=True)
-class QuarantineReport:
-    source: str
-    rows: int
-
-
-def quarantine_delivery(
-    spark: SparkSession,
-    source: str,
-    source_path: str,
-    quarantine_path: str,
-    batch_id: str,
-    fmt: str = "csv",
-) -> QuarantineReport:
-    """Append the rows a bronze run discards, with the reason, to a quarantine table."""
-    raw = read_delivery(spark, source_path, fmt=fmt)
-    obs = Observation(f"quarantine_{source}")
-    rows = ingest.quarantine_rows(raw, source, source_path, batch_id).observe(obs, F.count(F.lit(1)).alias("rows"))
-    rows.write.mode("append").partitionBy("source").parquet(quarantine_path)
-    report = QuarantineReport(source, int(obs.get["rows"]))
-    log.info("quarantine: %s", report)
-    return report
+def write_side_table(raw: DataFrame, family: list[str], path: str, key: str = "id") -> int:
+    """Write a sparse column family as its own table keyed by loan id; its row count."""
+    obs = Observation("side_table")
+    ingest.side_table(raw, family, key).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
+        "overwrite"
+    ).parquet(path)
+    rows = int(obs.get["rows"])
+    log.info("side table %s: %d rows", path, rows)
+    return rows
 
 
 @dataclass(frozen=True)
