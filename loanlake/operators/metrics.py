@@ -222,7 +222,7 @@ def _distinct_loans(silver: DataFrame) -> DataFrame:
     return silver.select(*schema.KEPT_NAMES, "delinquency_bucket").distinct()
 
 
-def roll_rates(previous: DataFrame, current: DataFrame) -> DataFrame:
+def roll_rates(previous: DataFrame, current: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Where open loans of each bucket move between two snapshots.
 
     Each open row of ``previous`` pairs with every row of ``current`` of the
@@ -230,10 +230,12 @@ def roll_rates(previous: DataFrame, current: DataFrame) -> DataFrame:
     loan with no balance left to ``paid_off``.  Pairs are counted, never
     listed: both sides are first reduced to (id, bucket) counts, so the
     join carries at most a few rows per id however often it repeats.
+    ``by`` splits the flows by columns of the earlier row (such as grade);
+    shares are then per starting bucket within each split.
     """
     opened = (
         _distinct_loans(previous.where(is_open()))
-        .groupBy("id", F.col("delinquency_bucket").alias("from_bucket"))
+        .groupBy("id", F.col("delinquency_bucket").alias("from_bucket"), *by)
         .agg(F.count(F.lit(1)).alias("n_prev"), money_sum("out_prncp").alias("balance_prev"))
     )
     to_bucket = (
@@ -249,13 +251,14 @@ def roll_rates(previous: DataFrame, current: DataFrame) -> DataFrame:
     pairs = opened.join(landed, "id", "left")
     mult = F.coalesce(F.col("n_next"), F.lit(1))
     flows = pairs.groupBy(
-        "from_bucket", F.coalesce(F.col("to_bucket"), F.lit("exited")).alias("to_bucket")
+        *by, "from_bucket", F.coalesce(F.col("to_bucket"), F.lit("exited")).alias("to_bucket")
     ).agg(
         F.sum(F.col("n_prev") * mult).alias("loans"),
         F.sum(F.col("balance_prev") * mult).alias("opening_balance"),
     )
-    per_from = Window.partitionBy("from_bucket")
+    per_from = Window.partitionBy(*by, "from_bucket")
     return flows.select(
+        *by,
         "from_bucket",
         "to_bucket",
         "loans",
@@ -265,6 +268,38 @@ def roll_rates(previous: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+LATE_BUCKETS = ("late_early", "late_late", "default")
+CURED_BUCKETS = ("current", "paid_off")
+
+
+def cure_rates(rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Share of late open loans that are current or paid off in the next snapshot.
+
+    ``rates`` is a roll-rate table (optionally split ``by`` columns); only
+    late starting buckets are kept.  Both a loan-count and a balance-weighted
+    cure rate are given.
+    """
+    cured = F.col("to_bucket").isin(*CURED_BUCKETS)
+    return (
+        rates.where(F.col("from_bucket").isin(*LATE_BUCKETS))
+        .groupBy(*by, "from_bucket")
+        .agg(
+            F.sum("loans").alias("loans"),
+            F.sum(F.when(cured, F.col("loans")).otherwise(F.lit(0))).alias("cured_loans"),
+            F.sum(F.col("opening_balance").cast(MONEY)).alias("balance"),
+            F.sum(F.when(cured, F.col("opening_balance").cast(MONEY)).otherwise(F.lit(0).cast(MONEY))).alias("cured_balance"),
+        )
+        .select(
+            *by,
+            "from_bucket",
+            "loans",
+            "cured_loans",
+            ratio("cured_loans", "loans").alias("cure_rate"),
+            ratio("cured_balance", "balance").alias("balance_cure_rate"),
+        )
+    )
+
+
 def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
     """Project the bucket mix of open balances by repeating the roll-rate matrix.
 

@@ -368,6 +368,16 @@ def roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roll_rates(silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA))
 
 
+def roll_rates_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll rates split by the grade each loan had in the earlier delivery."""
+    return metrics.roll_rates(silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA), by=("grade",))
+
+
+def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late loans of the earlier delivery back to current or paid off, per bucket and grade."""
+    return metrics.cure_rates(roll_rates_by_grade(spark, data_dir), by=("grade",))
+
+
 def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Roll rates projected month by month."""
     return metrics.roll_rate_projection(roll_rates(spark, data_dir), horizon)
