@@ -45,8 +45,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     repartition (even, whatever the keys) hands that work to every core.
     Deliveries that already have enough splits are left as they are.
     """
+    jdf = getattr(df, "_jdf", None)
+    if jdf is None:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.rdd().getNumPartitions() >= target:
+    if jdf.rdd().getNumPartitions() >= target:
         return df
     return df.repartition(target)
 
