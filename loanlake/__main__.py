@@ -1,6 +1,6 @@
 """Command line: run the loan jobs with the session ``spark-submit`` provides.
 
-    spark-submit -m loanlake refresh --source s3a://landing/2019-03/ \\
+    spark-submit --py-files loanlake.zip loanlake/__main__.py refresh --source s3a://landing/2019-03/ \\
         --bronze s3a://lake/bronze/loans --silver s3a://lake/silver/loans
     python -m loanlake metric portfolio_at_risk --silver s3a://lake/silver/loans \\
         --out s3a://lake/gold/portfolio_at_risk
