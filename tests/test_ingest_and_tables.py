@@ -156,3 +156,15 @@ def test_upsert_refuses_conflicts_and_writes_nothing(spark, small_dir):
         refresh.upsert(spark, root, batch.unionByName(clash))
     assert refresh.current_version(spark, root) == version
     assert sorted(p.name for p in Path(root).iterdir() if p.name.startswith("v")) == [version]
+
+
+def test_quoted_line_breaks_need_multiline(spark):
+    header = raw_header()
+    # A made-up loan whose description spans two lines inside quotes.
+    loan = {"id": "1", "desc": '"first line\nsecond line"', "issue_d": "Dec-2018"}
+    path = write_csv([header, row(loan, header), row({"id": "2"}, header)])
+    whole = read_delivery(spark, path, multiline=True)
+    assert sorted(r["id"] for r in whole.collect()) == ["1", "2"]
+    assert whole.where("id = '1'").first()["desc"] == "first line\nsecond line"
+    split = read_delivery(spark, path)
+    assert split.count() == 3
