@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake import schema
-from loanlake.functions import months_apart
+from loanlake.functions import first_int, month_date, months_apart
 
 MONEY = "decimal(28,2)"
 
@@ -300,6 +300,43 @@ def cure_rates(rates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def prepayment_by_vintage(previous: DataFrame, current: DataFrame, delivery_month: date) -> DataFrame:
+    """Open loans paid off before maturity between two snapshots, per issue year and term.
+
+    An open row of ``previous`` is prepaid when some row of its id in
+    ``current`` is current with no balance left and the loan is younger
+    than its term at ``delivery_month`` (both known).  The later side is
+    reduced to one flag per id first, so the join never pairs rows.
+    ``prepayment_rate`` is the prepaid share of the open balance over the
+    month (single-month mortality).
+    """
+    paid_off = (F.col("delinquency_bucket") == "current") & (F.col("out_prncp") == 0)
+    landed = current.groupBy("id").agg(F.max(paid_off).alias("paid_off"))
+    opened = _distinct_loans(previous.where(is_open())).select(
+        "id",
+        F.year(month_date("issue_d")).alias("issue_year"),
+        first_int("term").alias("term_months"),
+        months_apart(month_date("issue_d"), F.lit(delivery_month)).alias("age"),
+        money("out_prncp").alias("balance"),
+    )
+    early = F.coalesce(F.col("paid_off"), F.lit(False)) & (F.col("age") < F.col("term_months"))
+    flows = opened.join(landed, "id", "left").groupBy("issue_year", "term_months").agg(
+        F.count(F.lit(1)).alias("open_loans"),
+        F.sum("balance").alias("open_balance"),
+        F.count_if(early).alias("prepaid_loans"),
+        F.sum(F.when(early, F.col("balance")).otherwise(F.lit(0).cast(MONEY))).alias("prepaid_balance"),
+    )
+    return flows.select(
+        F.col("issue_year").cast("int").alias("issue_year"),
+        F.col("term_months").cast("int").alias("term_months"),
+        "open_loans",
+        F.col("open_balance").cast("double").alias("open_balance"),
+        "prepaid_loans",
+        F.col("prepaid_balance").cast("double").alias("prepaid_balance"),
+        ratio("prepaid_balance", "open_balance").alias("prepayment_rate"),
+    )
+
+
 def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
     """Project the bucket mix of open balances by repeating the roll-rate matrix.
 

@@ -378,6 +378,13 @@ def cure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cure_rates(roll_rates_by_grade(spark, data_dir), by=("grade",))
 
 
+def prepayment_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans of the March extract paid off early by the April delivery, per issue year and term."""
+    return metrics.prepayment_by_vintage(
+        silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA), DELTA_MONTH
+    )
+
+
 def roll_rate_projection(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
     """Roll rates projected month by month."""
     return metrics.roll_rate_projection(roll_rates(spark, data_dir), horizon)
