@@ -1,7 +1,9 @@
 """Bronze ingest: one delivery into the year-partitioned bronze table.
 
 The delivery is scanned once: the read/kept counts are observed while the
-table is written, instead of counting before writing.
+table is written, instead of counting before writing.  Every observation in
+these jobs sits in the write's final stage (no shuffle follows it), so a
+task retried after a lost executor is counted once.
 """
 
 from __future__ import annotations

@@ -44,7 +44,11 @@ def read_partitioned(
     partition value is digits.  Filtering on ``years`` prunes partitions,
     so unchosen years are never listed past their folder names.
     """
-    df = spark.read.format(fmt).schema(table_schema).load(path).select(*table_schema.fieldNames())
+    reader = spark.read.format(fmt)
+    if fmt != "delta":
+        # Delta keeps its schema in its log and refuses one given at read time.
+        reader = reader.schema(table_schema)
+    df = reader.load(path).select(*table_schema.fieldNames())
     if years is not None:
         df = df.where(F.col(schema.PARTITION_COLUMN).isin(list(years)))
     return df
