@@ -63,15 +63,6 @@ def band(c: str | Column, width: float) -> Column:
     return F.when(F.isnan(col), col).otherwise((F.floor(col / width) * width).cast("double"))
 
 
-def latest_payment_month(silver: DataFrame) -> Column:
-    """The latest parsed last-payment month, as a scalar subquery."""
-    return silver.select(F.max("last_pymnt_d_parsed")).scalar()
-
-
-def _as_of(silver: DataFrame, as_of: date | None) -> Column:
-    return F.lit(as_of).cast("date") if as_of is not None else latest_payment_month(silver)
-
-
 def portfolio_performance(silver: DataFrame) -> DataFrame:
     """Loans and money per delinquency bucket."""
     return silver.groupBy("delinquency_bucket").agg(
