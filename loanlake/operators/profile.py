@@ -58,15 +58,24 @@ def _stacked_values(df: DataFrame, columns: list[str]) -> DataFrame:
     return stack(df, [[str(i + 1), _value_sql(df, c)] for i, c in enumerate(columns)], ["pos", "v"])
 
 
-def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
-    """Row count, column count and column types of each table."""
+def table_shape(tables: dict[str, DataFrame], row_counts: DataFrame | None = None) -> DataFrame:
+    """Row count, column count and column types of each table.
+
+    ``row_counts`` may supply the counts as one row with a column per table
+    name, when one pass over a shared source yields them all (bronze rows
+    are the delivery rows the id rule keeps); the tables then contribute
+    only their schemas.  Otherwise each table is counted on its own.
+    """
     parts = []
     for table_name, df in tables.items():
         rows = [
             [sql_text(c), str(i + 1), sql_text(_type_name(df, c))]
             for i, c in enumerate(df.columns)
         ]
-        counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+        if row_counts is None:
+            counted = df.agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            counted = row_counts.select(F.col(sql_name(table_name)).cast("bigint").alias("row_count"))
         long = stack(counted, rows, ["column_name", "col_position", "data_type"], keep=("row_count",))
         parts.append(
             long.select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlake import schema
 from loanlake.operators import clean, compare, ingest, metrics, profile, quality, sketches
@@ -242,7 +243,12 @@ def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profiles -------------------------------------------------------------------
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.table_shape({EXTRACT: raw(spark, data_dir), "bronze": bronze_of(spark, data_dir)})
+    """Shapes of the delivery and its bronze rows, both counted in one pass."""
+    delivery = raw(spark, data_dir)
+    counts = delivery.agg(
+        F.count(F.lit(1)).alias(EXTRACT), F.count_if(ingest.is_kept()).alias("bronze")
+    )
+    return profile.table_shape({EXTRACT: delivery, "bronze": bronze_of(spark, data_dir)}, counts)
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
