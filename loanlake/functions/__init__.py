@@ -7,6 +7,7 @@ from loanlake.functions.text import (
     full_match,
     normalize_title,
     strict_double,
+    strict_double_sql,
     strip_outer_space,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "months_apart",
     "normalize_title",
     "strict_double",
+    "strict_double_sql",
     "strip_outer_space",
 ]

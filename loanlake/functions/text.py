@@ -55,6 +55,27 @@ def strict_double(c: str | Column) -> Column:
     return F.when(plain_chars, text.try_cast("double"))
 
 
+def _sql_literal(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` (control characters as \\uXXXX)."""
+    out = []
+    for ch in text:
+        if ch in "\\'" or ord(ch) < 0x20:
+            out.append(f"\\u{ord(ch):04X}")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"
+
+
+def strict_double_sql(name: str) -> str:
+    """``strict_double`` of column ``name`` as SQL text, for wide projections
+    built in one call."""
+    c = "`" + name.replace("`", "``") + "`"
+    return (
+        f"CASE WHEN length(translate({c}, {_sql_literal(DECIMAL_CHARS)}, '')) = 0 "
+        f"THEN try_cast({c} AS DOUBLE) END"
+    )
+
+
 def first_int(c: str | Column) -> Column:
     """The first run of ASCII digits as an int; null if none or out of range."""
     return F.regexp_extract(_col(c), FIRST_DIGIT_RUN, 1).try_cast("int")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import schema
-from loanlake.functions import digits_only, strict_double
+from loanlake.functions import digits_only, strict_double_sql
 
 
 def base_name(path: str) -> str:
@@ -38,11 +38,12 @@ def conform_schema(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     text is kept.
     """
     require_columns(raw, schema.KEPT_NAMES + list(carry))
-    cols = [
-        (strict_double(name) if kind == "double" else F.col(name)).alias(name)
+    quoted = lambda n: "`" + n.replace("`", "``") + "`"
+    exprs = [
+        f"{strict_double_sql(name) if kind == 'double' else quoted(name)} AS {quoted(name)}"
         for name, kind in schema.KEPT_COLUMNS
     ]
-    return raw.select(*cols, *carry)
+    return raw.selectExpr(*exprs, *[quoted(c) for c in carry])
 
 
 def valid_rows(df: DataFrame) -> DataFrame:

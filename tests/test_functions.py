@@ -88,3 +88,12 @@ def test_income_outliers(session):
 def test_year_partition(session):
     values = ["Dec-2018", "garbage", "Dec-18", "n/a", "2018", None, ""]
     assert apply(session, values, ingest.year_partition) == ["2018", "bage", "c-18", "unknown", "2018", "unknown", "unknown"]
+
+
+def test_strict_double_sql_agrees_with_column_form(session):
+    from loanlake.functions import strict_double_sql
+
+    values = [" 13.99", "13.99%", "1,000", "", "NaN", "1e5", "1d", "0x1p3", "\t7.5\n", "-1.0", "+2", ".5", "5.", "1 0", "+-1", None]
+    df = session.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.selectExpr(strict_double_sql("v")).collect()]
+    assert got == apply(session, values, strict_double)
