@@ -168,3 +168,14 @@ def test_quoted_line_breaks_need_multiline(spark):
     assert whole.where("id = '1'").first()["desc"] == "first line\nsecond line"
     split = read_delivery(spark, path)
     assert split.count() == 3
+
+
+def test_spread_only_when_splits_are_few(spark):
+    from loanlake.sources.delivery import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(1000).coalesce(1)
+    assert spread(few).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores + 2)
+    assert spread(many).rdd.getNumPartitions() == cores + 2
+    assert sorted(r[0] for r in spread(few).collect()) == list(range(1000))
