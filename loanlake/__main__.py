@@ -8,39 +8,27 @@
 Subcommands: ``ingest`` (delivery to bronze, optional quarantine),
 ``append`` (a later delivery appended to bronze), ``clean`` (bronze to
 silver), ``refresh`` (both), ``upsert`` (a cleaned delivery merged into a
-versioned silver table) and ``metric`` (a gold metric written as Parquet).
+versioned silver table), ``metric`` (one gold metric written as Parquet)
+and ``gold`` (every gold metric, two-snapshot ones with ``--previous``).
 """
 
 from __future__ import annotations
 
 import argparse
+from datetime import date
 import json
 import logging
 from dataclasses import asdict
 
 from pyspark.sql import SparkSession
 
-from loanlake.operators import clean, ingest, metrics
-from loanlake.plans import bronze, refresh, silver
+from loanlake.operators import clean, ingest
+from loanlake.plans import bronze, gold, refresh, silver
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
 from loanlake.sources.delivery import read_delivery
 
-# Gold metrics that read one silver table.
-SILVER_METRICS = {
-    "portfolio_performance": metrics.portfolio_performance,
-    "delinquency_ageing": metrics.delinquency_ageing,
-    "origination_mix": metrics.origination_mix,
-    "origination_monthly": metrics.origination_monthly,
-    "vintage_curves": metrics.vintage_curves,
-    "vintage_by_grade": metrics.vintage_by_grade,
-    "recovery_rate": metrics.recovery_rate,
-    "portfolio_at_risk": metrics.portfolio_at_risk,
-    "risk_segments": metrics.risk_segments,
-    "pricing_by_subgrade": metrics.pricing_by_subgrade,
-    "exposure_by_state": metrics.exposure_by_state,
-    "net_loss_by_vintage": metrics.net_loss_by_vintage,
-}
+SILVER_METRICS = gold.SILVER_METRICS
 
 
 def _stamp(args: argparse.Namespace) -> RunStamp:
@@ -70,6 +58,11 @@ def main(argv: list[str] | None = None) -> dict:
     p.add_argument("--format", default="csv")
     p.add_argument("--table", required=True, help="root of the versioned silver table")
     p.add_argument("--batch-id")
+    p = sub.add_parser("gold")
+    p.add_argument("--silver", required=True)
+    p.add_argument("--out", required=True, help="root folder of the gold tables")
+    p.add_argument("--previous", help="silver table of the previous snapshot")
+    p.add_argument("--delivery-month", help="first day of the current snapshot's month, YYYY-MM-DD")
     p = sub.add_parser("metric")
     p.add_argument("name", choices=sorted(SILVER_METRICS))
     p.add_argument("--silver", required=True)
@@ -91,6 +84,9 @@ def main(argv: list[str] | None = None) -> dict:
         stamp = _stamp(args)
         rows = ingest.bronze_rows(read_delivery(spark, args.source, fmt=args.format), stamp.run_time, args.source, stamp.batch_id)
         report = asdict(refresh.upsert(spark, args.table, clean.silver_rows(rows, stamp.run_time, stamp.batch_id)))
+    elif args.command == "gold":
+        month = date.fromisoformat(args.delivery_month) if args.delivery_month else None
+        report = {"written": gold.refresh_gold(spark, args.silver, args.out, args.previous, month)}
     else:
         SILVER_METRICS[args.name](tables.read_silver(spark, args.silver)).write.mode("overwrite").parquet(args.out)
         report = {"metric": args.name, "out": args.out}

@@ -16,3 +16,15 @@ def test_refresh_then_metric(spark, small_dir):
     main(["metric", "portfolio_at_risk", "--silver", f"{root}/silver", "--out", f"{root}/par"])
     assert spark.read.parquet(f"{root}/par").where("scope = 'total'").count() == 1
     assert tables.read_silver(spark, f"{root}/silver").select("_batch_id").distinct().count() == 1
+
+
+def test_gold_refresh_writes_every_metric(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="loanlake-gold-")
+    for name, source in (("previous", "loan_extract"), ("current", "loan_delta")):
+        main(["refresh", "--source", f"{small_dir}/{source}.parquet", "--format", "parquet",
+              "--bronze", f"{root}/{name}/bronze", "--silver", f"{root}/{name}/silver"])
+    report = main(["gold", "--silver", f"{root}/current/silver", "--previous", f"{root}/previous/silver",
+                   "--out", f"{root}/gold", "--delivery-month", "2019-04-01"])
+    assert len(report["written"]) == 17
+    shares = spark.read.parquet(f"{root}/gold/roll_rate_projection").groupBy("month_index").sum("balance_share").collect()
+    assert len(shares) == 13 and all(abs(r[1] - 1.0) < 1e-9 for r in shares)
