@@ -1,8 +1,10 @@
 """Running loan counts and outstanding principal per delinquency bucket.
 
 A streaming aggregation keeps per-bucket counts and exact money sums in
-checkpointed state; after each micro-batch the full updated counts replace
-the published table, so a replayed batch republishes the same numbers.
+checkpointed state.  After each micro-batch the full updated counts are
+written as a new version folder and published with an add-only marker, so
+readers always see one complete set of counts; a micro-batch replayed after
+a stop finds its version already published and writes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.operators import clean, ingest
 from loanlake.operators.metrics import money
+from loanlake.plans.refresh import current_version, publish_version
 from loanlake.streaming.feeds import Feed, feed_stream
 
 
@@ -28,17 +31,34 @@ def bucket_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _version(batch_id: int) -> str:
+    return f"v{batch_id:09d}"
+
+
 def _publisher(table_path: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = current_version(spark, table_path)
+        if latest is not None and latest >= _version(batch_id):
+            return
         batch.select(
             "delinquency_bucket",
             "loans",
             F.col("outstanding_principal").cast("double").alias("outstanding_principal"),
-        ).write.mode("overwrite").parquet(table_path)
+        ).write.mode("overwrite").parquet(f"{table_path}/{_version(batch_id)}")
+        publish_version(spark, table_path, _version(batch_id))
 
     return publish
 
 
+def read_bucket_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published counts."""
+    latest = current_version(spark, table_path)
+    if latest is None:
+        raise FileNotFoundError(f"no counts published under {table_path}")
+    return spark.read.parquet(f"{table_path}/{latest}")
+
+
 def start_bucket_counts(
     spark: SparkSession,
     folder: str,
