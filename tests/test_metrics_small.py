@@ -147,3 +147,18 @@ def test_money_sums_are_exact(spark):
     loans = [loan(str(i), prncp="0.10") for i in range(10)] + [loan("99", prncp="0.20")]
     perf = metrics.portfolio_performance(silver(spark, loans)).first()
     assert perf["outstanding_principal"] == float(sum(Decimal("0.10") for _ in range(10)) + Decimal("0.20"))
+
+
+def test_roll_rates_with_a_hot_id(spark):
+    """A made-up id holding a third of each delivery, as exact repeats of two versions."""
+    cold = [loan(str(i)) for i in range(100, 2100)]
+    hot_previous = [loan("1", prncp="10.00")] * 500 + [loan("1", prncp="20.00")] * 500
+    hot_current = [loan("1", "Late (16-30 days)", "9.00")] * 500 + [loan("1", "Current", "0")] * 500
+    previous = silver(spark, cold + hot_previous).repartition(8)
+    current = silver(spark, cold + hot_current).repartition(8)
+    got = {(r["from_bucket"], r["to_bucket"]): (r["loans"], r["opening_balance"])
+           for r in metrics.roll_rates(previous, current).collect()}
+    # Cold loans stay current; the hot id pairs its 2 open versions with its 2 later versions.
+    assert got[("current", "current")] == (2000, 200000.0)
+    assert got[("current", "late_early")] == (2, 30.0)
+    assert got[("current", "paid_off")] == (2, 30.0)
