@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake import schema
 from loanlake.operators import ingest
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
@@ -32,19 +33,27 @@ class IngestReport:
     rows_quarantined: int | None = None
 
 
-def observed_bronze(raw: DataFrame, stamp: RunStamp, source_file: str) -> tuple[DataFrame, Observation]:
-    """Bronze rows of ``raw`` plus an observation of rows read and kept."""
+def observed_bronze(
+    raw: DataFrame, stamp: RunStamp, source_file: str, rebalance: bool = False
+) -> tuple[DataFrame, Observation]:
+    """Bronze rows of ``raw`` plus an observation of rows read and kept.
+
+    With ``rebalance`` the conformed rows are first redistributed by their
+    year partition (skewed years split by adaptive execution), so output
+    files come out evenly sized; the observation stays above that shuffle.
+    """
     obs = Observation("bronze_ingest")
-    conformed = ingest.conform_schema(raw).observe(
+    conformed = ingest.add_partition_year(ingest.conform_schema(raw))
+    if rebalance:
+        conformed = conformed.hint("rebalance", schema.PARTITION_COLUMN)
+    observed = conformed.observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(ingest.is_kept()).alias("rows_kept"),
     )
-    kept = ingest.valid_rows(conformed)
-    rows = ingest.add_partition_year(
-        ingest.add_ingest_lineage(kept, stamp.run_time, source_file, stamp.batch_id)
-    )
-    return rows, obs
+    kept = ingest.valid_rows(observed)
+    rows = ingest.add_ingest_lineage(kept, stamp.run_time, source_file, stamp.batch_id)
+    return rows.select(*[name for name, _ in schema.BRONZE_COLUMNS]), obs
 
 
 def _report(obs: Observation) -> IngestReport:
@@ -69,8 +78,8 @@ def ingest_raw(
     with their reason, source name and lineage; that second write reads
     only the id and context columns of the delivery.
     """
-    rows, obs = observed_bronze(raw, stamp, source_file)
-    tables.write_partitioned(rows, bronze_path, mode=mode, rebalance=rebalance)
+    rows, obs = observed_bronze(raw, stamp, source_file, rebalance)
+    tables.write_partitioned(rows, bronze_path, mode=mode)
     report = _report(obs)
     if quarantine_path is not None:
         rejects = ingest.quarantine_rows(raw, source or ingest.base_name(source_file), source_file, stamp.batch_id)
@@ -92,11 +101,12 @@ def ingest_delivery(
     stamp: RunStamp | None = None,
     fmt: str = "csv",
     mode: str = "overwrite",
+    rebalance: bool = False,
 ) -> IngestReport:
     """Read a delivery (CSV by default) and replace the bronze table with it."""
     stamp = stamp or RunStamp()
     raw = read_delivery(spark, source_path, fmt=fmt)
-    return ingest_raw(raw, bronze_path, stamp, source_path, mode=mode)
+    return ingest_raw(raw, bronze_path, stamp, source_path, mode=mode, rebalance=rebalance)
 
 
 def append_delivery(

@@ -33,13 +33,14 @@ def full_refresh(
     clean_stamp: RunStamp | None = None,
     fmt: str = "csv",
     silver_format: str = "parquet",
+    rebalance: bool = False,
 ) -> RefreshReport:
     """Replace bronze from one delivery, then silver from the written bronze.
 
     Bronze is completely written before silver reads it, and both writes
     replace their tables, so a rerun after a stop rebuilds both.
     """
-    b = bronze_job.ingest_delivery(spark, source_path, bronze_path, ingest_stamp, fmt=fmt)
+    b = bronze_job.ingest_delivery(spark, source_path, bronze_path, ingest_stamp, fmt=fmt, rebalance=rebalance)
     s = silver_job.clean_table(spark, bronze_path, silver_path, clean_stamp, fmt=silver_format)
     report = RefreshReport(b.rows_discarded, b.rows_written, s.rows_written)
     log.info("full refresh: %s", report)

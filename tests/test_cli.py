@@ -11,7 +11,7 @@ from loanlake.sources import tables
 def test_refresh_then_metric(spark, small_dir):
     root = tempfile.mkdtemp(prefix="loanlake-cli-")
     source = f"{small_dir}/loan_extract.parquet"
-    report = main(["refresh", "--source", source, "--format", "parquet", "--bronze", f"{root}/bronze", "--silver", f"{root}/silver", "--batch-id", "b1"])
+    report = main(["refresh", "--rebalance", "--source", source, "--format", "parquet", "--bronze", f"{root}/bronze", "--silver", f"{root}/silver", "--batch-id", "b1"])
     assert report["bronze_rows"] == report["silver_rows"] > 0
     main(["metric", "portfolio_at_risk", "--silver", f"{root}/silver", "--out", f"{root}/par"])
     assert spark.read.parquet(f"{root}/par").where("scope = 'total'").count() == 1
