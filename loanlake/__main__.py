@@ -93,7 +93,7 @@ def main(argv: list[str] | None = None) -> dict:
         month = date.fromisoformat(args.delivery_month) if args.delivery_month else None
         report = {"written": gold.refresh_gold(spark, args.silver, args.out, args.previous, month)}
     else:
-        SILVER_METRICS[args.name](tables.read_silver(spark, args.silver)).write.mode("overwrite").parquet(args.out)
+        tables.replace_table(SILVER_METRICS[args.name](tables.read_silver(spark, args.silver)), args.out)
         report = {"metric": args.name, "out": args.out}
     print(json.dumps(report, default=str))
     return report

@@ -63,7 +63,7 @@ def refresh_gold(
     previous = tables.read_silver(spark, previous_silver_path) if previous_silver_path else None
     written = []
     for name, df in gold_tables(silver, previous, delivery_month).items():
-        df.write.mode("overwrite").parquet(f"{gold_root}/{name}")
+        tables.replace_table(df, f"{gold_root}/{name}")
         written.append(name)
         log.info("gold %s written", name)
     return written

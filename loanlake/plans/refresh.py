@@ -50,9 +50,7 @@ def full_refresh(
 def write_side_table(raw: DataFrame, family: list[str], path: str, key: str = "id") -> int:
     """Write a sparse column family as its own table keyed by loan id; its row count."""
     obs = Observation("side_table")
-    ingest.side_table(raw, family, key).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-        "overwrite"
-    ).parquet(path)
+    tables.replace_table(ingest.side_table(raw, family, key).observe(obs, F.count(F.lit(1)).alias("rows")), path)
     rows = int(obs.get["rows"])
     log.info("side table %s: %d rows", path, rows)
     return rows

@@ -9,6 +9,36 @@ from pyspark.sql.types import StructType
 from loanlake import schema
 
 
+def check_replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    """Refuse to replace a folder that holds anything but a table's own files.
+
+    A table folder holds part files, hidden or underscore files (commit
+    markers, checksums, logs) and, when partitioned, ``<column>=<value>``
+    folders.  Anything else means the path is not this table, and replacing
+    it would delete unrelated data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return
+    if not fs.getFileStatus(hadoop_path).isDirectory():
+        raise ValueError(f"refusing to replace {path}: it is a file, not a table folder")
+    for status in fs.listStatus(hadoop_path):
+        name = str(status.getPath().getName())
+        own = name.startswith(("_", ".", "part-")) or (
+            partition_by is not None and status.isDirectory() and name.startswith(f"{partition_by}=")
+        )
+        if not own:
+            raise ValueError(f"refusing to replace {path}: it holds {name}, which is not part of a table")
+
+
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace an unpartitioned table folder with ``df``."""
+    check_replaceable(df.sparkSession, path)
+    df.write.format(fmt).mode("overwrite").save(path)
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -20,7 +50,8 @@ def write_partitioned(
     """Write ``df`` partitioned by ``partition_by``.
 
     ``overwrite`` replaces the whole location, so partitions absent from
-    ``df`` disappear; ``append`` adds files and partitions.  ``rebalance``
+    ``df`` disappear (a folder holding anything but the table's own files is
+    refused); ``append`` adds files and partitions.  ``rebalance``
     adds one shuffle that evens out file sizes per partition value, with
     skewed values split by adaptive execution; use it when input splits
     are small or uneven.  ``fmt`` may name any table format the session
@@ -28,6 +59,8 @@ def write_partitioned(
     """
     if rebalance:
         df = df.hint("rebalance", partition_by)
+    if mode == "overwrite":
+        check_replaceable(df.sparkSession, path, partition_by)
     df.write.format(fmt).mode(mode).partitionBy(partition_by).save(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlake.operators import clean, ingest
 from loanlake.operators.metrics import money
 from loanlake.plans.refresh import current_version, publish_version
+from loanlake.sources import tables
 from loanlake.streaming.feeds import Feed, feed_stream
 
 
@@ -41,11 +42,12 @@ def _publisher(table_path: str):
         latest = current_version(spark, table_path)
         if latest is not None and latest >= _version(batch_id):
             return
-        batch.select(
+        counts = batch.select(
             "delinquency_bucket",
             "loans",
             F.col("outstanding_principal").cast("double").alias("outstanding_principal"),
-        ).write.mode("overwrite").parquet(f"{table_path}/{_version(batch_id)}")
+        )
+        tables.replace_table(counts, f"{table_path}/{_version(batch_id)}")
         publish_version(spark, table_path, _version(batch_id))
 
     return publish

@@ -179,3 +179,17 @@ def test_spread_only_when_splits_are_few(spark):
     many = spark.range(1000).repartition(cores + 2)
     assert spread(many).rdd.getNumPartitions() == cores + 2
     assert sorted(r[0] for r in spread(few).collect()) == list(range(1000))
+
+
+def test_replacing_refuses_a_folder_that_is_not_a_table(spark):
+    folder = Path(scratch()) / "lake"
+    folder.mkdir()
+    (folder / "notes.txt").write_text("kept by someone else\n")
+    rows = spark.createDataFrame([("1", "2018")], "id string, issue_year string")
+    with pytest.raises(ValueError, match="notes.txt"):
+        tables.write_partitioned(rows, str(folder))
+    assert (folder / "notes.txt").exists()
+    tables.write_partitioned(rows, str(folder), mode="append")
+    tables.write_partitioned(rows, str(folder / "sub"))
+    tables.write_partitioned(rows, str(folder / "sub"))
+    assert spark.read.parquet(str(folder / "sub")).count() == 1
