@@ -193,3 +193,16 @@ def test_replacing_refuses_a_folder_that_is_not_a_table(spark):
     tables.write_partitioned(rows, str(folder / "sub"))
     tables.write_partitioned(rows, str(folder / "sub"))
     assert spark.read.parquet(str(folder / "sub")).count() == 1
+
+
+def test_quarantine_beside_bronze_holds_every_discarded_row(spark, odd_dir):
+    root = scratch()
+    report = bronze_job.ingest_raw(
+        jobs.raw(spark, odd_dir), f"{root}/bronze", STAMP, "loan_extract.csv",
+        quarantine_path=f"{root}/quarantine", source="loan_extract",
+    )
+    assert report.rows_quarantined == report.rows_discarded > 0
+    assert report.rows_read == report.rows_kept + report.rows_discarded
+    quarantined = spark.read.parquet(f"{root}/quarantine")
+    assert quarantined.count() == report.rows_discarded
+    assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"null_id", "not_digits"}
