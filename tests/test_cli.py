@@ -28,3 +28,17 @@ def test_gold_refresh_writes_every_metric(spark, small_dir):
     assert len(report["written"]) == 17
     shares = spark.read.parquet(f"{root}/gold/roll_rate_projection").groupBy("month_index").sum("balance_share").collect()
     assert len(shares) == 13 and all(abs(r[1] - 1.0) < 1e-9 for r in shares)
+
+
+def test_gold_tables_need_a_previous_snapshot_for_flows(spark, small_dir):
+    import datetime as dt
+
+    from loanlake.plans import gold, jobs
+
+    silver = jobs.silver_of(spark, small_dir)
+    assert set(gold.gold_tables(silver)) == set(gold.SILVER_METRICS)
+    with_flows = gold.gold_tables(silver, jobs.silver_of(spark, small_dir, "loan_delta"))
+    assert {"roll_rates", "roll_rates_by_grade", "cure_rates", "roll_rate_projection"} <= set(with_flows)
+    assert "prepayment_by_vintage" not in with_flows
+    dated = gold.gold_tables(silver, silver, dt.date(2019, 4, 1))
+    assert "prepayment_by_vintage" in dated
