@@ -2,17 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake.llm import byte_bpe, language_id, shards, source_mix, token_counts
 from loanlake.llm import exact_copies as copies
-from loanlake.llm import shards, source_mix
+
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_VOCABULARY = "word_bpe_49k.json"
+TOKEN_LIMIT = 2048
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def _tokenizer_file(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _fold(n_folds: int) -> Column:
+    """The fold that a document's id puts it in, the same in every table."""
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled two thirds of them."""
+    docs = _documents(spark, data_dir).select("doc_id", "text", "lang", (_fold(3) == 1).alias("held_out"))
+    filters = language_id.learn_filters(docs.where("not held_out"))
+    judged = docs.select("doc_id", "held_out", language_id.language_of(F.col("text"), filters).alias("language"))
+    return judged.select("doc_id", "held_out", "language.lang_pred", "language.score")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to.
+
+    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    vocabulary = byte_bpe.read_vocabulary(_tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return token_digests(byte_bpe.encode_documents(docs, vocabulary), vocabulary)
+
+
+def token_digests(coded: DataFrame, vocabulary: bytes) -> DataFrame:
+    """Per encoded row: ``doc_id``, ``n_tokens`` and digests of the ids and of the decoded bytes."""
+    return coded.select(
+        "row.doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def word_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of ``TOKEN_LIMIT``.
+
+    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    vocabulary = token_counts.read_vocabulary(_tokenizer_file(WORD_VOCABULARY, tokenizer_dir))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")
+    table = token_counts.prefix_counts(F.col("text"), vocabulary).alias("table")
+    counted = _documents(spark, data_dir).select("doc_id", n_bytes, table)
+    n_tokens = token_counts.total_tokens(F.col("table"))
+    return counted.select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document."""
     planned = source_mix.planned_mix(_documents(spark, data_dir).select("doc_id", "source", "text"))
