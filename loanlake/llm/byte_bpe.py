@@ -61,7 +61,7 @@ def encoded(text: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         coder = encoding(vocabulary)
-        return _id_lists([coder.encode_to_numpy(t or "", disallowed_special=()) for t in texts.to_pylist()])
+        return _id_lists([coder.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts])
 
     return encode(text)
 
@@ -72,7 +72,9 @@ def decoded(ids: Column, vocabulary: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         coder = encoding(vocabulary)
-        return pa.array([None if x is None else coder.decode_bytes(x) for x in lists.to_pylist()], pa.binary())
+        # One list at a time: as Python integers, ids take several times their size.
+        texts = (coder.decode_bytes(x.values.to_numpy().tolist()) if x.is_valid else None for x in lists)
+        return pa.array(texts, pa.binary())
 
     return decode(ids)
 

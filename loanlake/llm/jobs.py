@@ -7,12 +7,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlake.llm import byte_bpe, language_id, shards, source_mix, token_counts
-from loanlake.llm import exact_copies as copies
+from loanlake.llm import (
+    byte_bpe,
+    language_id,
+    line_quality,
+    line_templates,
+    shards,
+    source_mix,
+    token_counts,
+    top_inner_products,
+)
+from loanlake.llm import exact_copies as exact
+from loanlake.llm import near_copies as near
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
+#: The score from which a document counts as good.
+GOOD_FROM = 0.3
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +68,33 @@ def token_digests(coded: DataFrame, vocabulary: bytes) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return top_inner_products.exact_top_k(vectors.select("vec_id", "embedding"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for each document, learned from four fifths of the labels."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    model = line_quality.learn_quality(docs, labels.where(_fold(5) != 0))
+    score = line_quality.quality_of(F.col("text"), model)
+    scored = docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines that recur across documents."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return line_templates.without_recurring_lines(docs).select("row.doc_id", "n_dropped", "text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies, and the document of each that stays."""
+    return near.near_copies(_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def word_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of ``TOKEN_LIMIT``.
 
@@ -77,7 +116,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the documents with equal texts stays."""
-    return copies.exact_copies(_documents(spark, data_dir))
+    return exact.exact_copies(_documents(spark, data_dir))
 
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
