@@ -44,7 +44,6 @@ def main(argv: list[str] | None = None) -> dict:
         p.add_argument("--format", default="csv", help="delivery format (csv, or parquet of text)")
         p.add_argument("--bronze", required=True)
         p.add_argument("--batch-id")
-        p.add_argument("--rebalance", action="store_true", help="even out file sizes per issue year (one extra shuffle)")
         if name == "ingest":
             p.add_argument("--quarantine", help="folder for discarded rows")
         if name == "refresh":
@@ -75,13 +74,13 @@ def main(argv: list[str] | None = None) -> dict:
     if args.command == "ingest":
         raw = read_delivery(spark, args.source, fmt=args.format)
         report = asdict(
-            bronze.ingest_raw(raw, args.bronze, _stamp(args), args.source, rebalance=args.rebalance, quarantine_path=args.quarantine)
+            bronze.ingest_raw(raw, args.bronze, _stamp(args), args.source, quarantine_path=args.quarantine)
         )
     elif args.command == "append":
         report = asdict(bronze.append_delivery(spark, args.source, args.bronze, _stamp(args), fmt=args.format))
     elif args.command == "refresh":
         report = asdict(
-            refresh.full_refresh(spark, args.source, args.bronze, args.silver, _stamp(args), fmt=args.format, rebalance=args.rebalance)
+            refresh.full_refresh(spark, args.source, args.bronze, args.silver, _stamp(args), fmt=args.format)
         )
     elif args.command == "clean":
         report = asdict(silver.clean_table(spark, args.bronze, args.silver, _stamp(args), fmt=args.table_format))

@@ -145,13 +145,17 @@ def distinct_count(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     per_col = stacked.groupBy("pos").agg(
         (F.count_distinct("v") + F.max(F.col("v").isNull().cast("int"))).alias("distinct_count")
     )
-    names = F.array(*[F.lit(c) for c in cols])
-    return per_col.select(
-        F.element_at(names, F.col("pos")).alias("column_name"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"),
+    return _every_column(per_col, cols).select(
+        "column_name", F.coalesce("distinct_count", F.lit(0)).cast("bigint").alias("distinct_count")
     )
 
 
+def _every_column(per_col: DataFrame, cols: list[str]) -> DataFrame:
+    """A row for each column of a table, with its aggregates; null ones where the table is empty."""
+    names = per_col.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols, 1)], "pos int, column_name string")
+    return names.join(per_col, "pos", "left")
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Nulls, null share and distinct non-null values of every column, one pass."""
     cols = df.columns
@@ -161,10 +165,10 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.count_if(F.col("v").isNull()).alias("null_count"),
         F.count_distinct("v").alias("distinct_non_null"),
     )
-    names = F.array(*[F.lit(c) for c in cols])
     types = F.array(*[F.lit(_type_name(df, c)) for c in cols])
-    return per_col.select(
-        F.element_at(names, F.col("pos")).alias("column_name"),
+    profiled = _every_column(per_col, cols).fillna(0, ["row_count", "null_count", "distinct_non_null"])
+    return profiled.select(
+        "column_name",
         F.element_at(types, F.col("pos")).alias("data_type"),
         "row_count",
         "null_count",
@@ -241,7 +245,11 @@ def sample_values(df: DataFrame, columns: list[str] | None = None, n: int = 20)
     """The first ``n`` rows in a fixed order: id as a number, then id text,
     then the other columns in binary order with nulls first."""
     cols = columns or SAMPLE_COLUMNS
-    order = [F.col("id").try_cast("decimal(38,0)").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    # Digits compare as numbers of any length: by how many there are, then as text.
+    digits = F.ltrim(F.regexp_extract("id", r"^\s*(\d+)\s*$", 1), F.lit("0"))
+    is_number = F.col("id").rlike(r"^\s*\d+\s*$")
+    order = [F.when(is_number, x).asc_nulls_first() for x in (F.length(digits), digits)]
+    order.append(F.col("id").asc_nulls_first())
     order += [F.col(c).asc_nulls_first() for c in cols if c != "id"]
     return df.select(*cols).orderBy(*order).limit(n)
 
@@ -280,13 +288,17 @@ def sparse_columns(df: DataFrame, threshold: float = 0.9, keep: tuple[str, ...]
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row; null differs from empty text, and columns stay apart."""
+    return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+
+
 def duplicate_ids(df: DataFrame, key: str = "id") -> DataFrame:
     """Ids occurring in two or more rows, with copies and distinct versions.
 
-    Rows are first folded into (row, multiplicity) by an all-column
-    grouping, where nulls compare equal; a hot id is folded map-side.
+    Only the id and a digest of each row are shuffled, and a hot id is folded before.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = df.select(key, row_digest(df).alias("__row")).groupBy(key, "__row").agg(F.count(F.lit(1)).alias("__copies"))
     return (
         versions.groupBy(key)
         .agg(F.sum("__copies").alias("copies"), F.count(F.lit(1)).alias("versions"))
@@ -298,7 +310,7 @@ def exact_duplicate_rows(deliveries: dict[str, DataFrame]) -> DataFrame:
     """Rows, distinct rows and repeated rows of each delivery."""
     parts = []
     for name, df in deliveries.items():
-        folded = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+        folded = df.groupBy(row_digest(df).alias("__row")).agg(F.count(F.lit(1)).alias("__copies"))
         parts.append(
             folded.agg(
                 F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("row_count"),
@@ -323,11 +335,15 @@ def partition_row_counts(df: DataFrame, partition: str = schema.PARTITION_COLUMN
     )
 
 
+class LayerMismatch(ValueError):
+    """Bronze and silver hold different loans."""
+
+
 def layer_reconcile(bronze: DataFrame, silver: DataFrame, fail_on_mismatch: bool = True) -> DataFrame:
     """Rows and distinct ids per year partition in bronze and silver.
 
-    With ``fail_on_mismatch`` the query raises as soon as a year differs,
-    so a run that reads the result fails instead of reporting quietly.
+    With ``fail_on_mismatch`` the counts are compared at once, and a year that
+    differs raises ``LayerMismatch``, whatever is done with the result.
     """
     part = schema.PARTITION_COLUMN
     b = partition_row_counts(bronze).withColumnsRenamed({"row_count": "bronze_rows", "distinct_ids": "bronze_ids"})
@@ -335,11 +351,12 @@ def layer_reconcile(bronze: DataFrame, silver: DataFrame, fail_on_mismatch: bool
     joined = b.join(s, part, "full_outer")
     counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ["bronze_rows", "silver_rows", "bronze_ids", "silver_ids"]}
     agree = (counts["bronze_rows"] == counts["silver_rows"]) & (counts["bronze_ids"] == counts["silver_ids"])
-    matched = agree
+    report = joined.select(part, *[v.alias(k) for k, v in counts.items()], agree.alias("matched"))
     if fail_on_mismatch:
-        message = F.concat(F.lit("bronze and silver differ in issue_year "), F.coalesce(F.col(part), F.lit("null")))
-        matched = F.when(agree, F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
-    return joined.select(part, *[v.alias(k) for k, v in counts.items()], matched.alias("matched"))
+        wrong = report.where("not matched").select(part).limit(5).collect()
+        if wrong:
+            raise LayerMismatch(f"bronze and silver differ in issue_year {', '.join(str(r[0]) for r in wrong)}")
+    return report
 
 
 def emp_title_counts(df: DataFrame) -> DataFrame:
@@ -358,10 +375,10 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     merged across partitions).  ``lg_config_k = 14`` gives a relative
     standard error near 0.8%, so estimates stay well inside 5% of the
     exact count; small columns are counted exactly by the sketch's list
-    mode.  Values are compared as text.
+    mode.  Values are compared as text, with a mark before each, as sketches skip empty text.
     """
     aggs = [
-        F.hll_sketch_agg(F.col(c).cast("string"), lg_config_k).alias(f"__d{i}")
+        F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_config_k).alias(f"__d{i}")
         for i, c in enumerate(df.columns)
     ]
     rows = [[sql_text(c), f"CAST(hll_sketch_estimate(__d{i}) AS DOUBLE)"] for i, c in enumerate(df.columns)]

@@ -18,11 +18,9 @@ from loanlake.functions import full_match
 RULE_KINDS = ("not_null", "unique", "pattern", "accepted_values", "range")
 
 
-def violations(rule: Row, layer: DataFrame) -> Column:
-    """Aggregate expression counting the rows of ``layer`` that break ``rule``."""
+def violations(rule: Row) -> Column:
+    """Aggregate expression counting the rows that break ``rule``."""
     name, kind = rule["column_name"], rule["rule_kind"]
-    if name not in layer.columns:
-        raise ValueError(f"rule {rule['rule_id']} checks missing column {name}")
     c = F.col(name)
     present = c.isNotNull()
     if kind == "not_null":
@@ -48,12 +46,15 @@ def violations(rule: Row, layer: DataFrame) -> Column:
     raise ValueError(f"rule {rule['rule_id']} has unknown kind {kind}")
 
 
-def quality_checks(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
+def quality_checks(
+    rules: DataFrame, layers: dict[str, DataFrame], columns: dict[str, list[str]] | None = None
+) -> DataFrame:
     """Violations of every rule against its layer, one row per rule.
 
     Layers given as the same DataFrame (for example silver standing for
     bronze too, as it holds every bronze column and row unchanged) share one
-    aggregation, so the table is scanned once for all their rules.
+    aggregation, so the table is scanned once for all their rules.  ``columns``
+    names the columns that a layer really has, where its DataFrame holds more.
     """
     by_frame: dict[int, list[tuple[str, Row]]] = {}
     frames: dict[int, DataFrame] = {}
@@ -61,13 +62,15 @@ def quality_checks(rules: DataFrame, layers: dict[str, DataFrame]) -> DataFrame:
         if rule["layer"] not in layers:
             raise ValueError(f"rule {rule['rule_id']} names unknown layer {rule['layer']}")
         frame = layers[rule["layer"]]
+        if rule["column_name"] not in (columns or {}).get(rule["layer"], frame.columns):
+            raise ValueError(f"rule {rule['rule_id']} checks missing column {rule['column_name']}")
         frames[id(frame)] = frame
         by_frame.setdefault(id(frame), []).append((rule["layer"], rule))
     parts = []
     for key, layer_rules in by_frame.items():
         layer = frames[key]
         aggs = [F.count(F.lit(1)).alias("__rows")]
-        aggs += [violations(r, layer).cast("bigint").alias(f"__v{i}") for i, (_, r) in enumerate(layer_rules)]
+        aggs += [violations(r).cast("bigint").alias(f"__v{i}") for i, (_, r) in enumerate(layer_rules)]
         structs = [
             F.struct(
                 F.lit(r["rule_id"]).alias("rule_id"),

@@ -3,31 +3,17 @@
 * ``income_quantiles`` uses Spark's Greenwald-Khanna ``percentile_approx``;
   with accuracy ``A`` the returned value's rank is within ``n / A`` of the
   requested rank, and it is always one of the group's values.
-* ``approx_top_titles`` finds heavy hitters with mergeable Misra-Gries
-  summaries: each partition keeps at most ``k`` counters, the summaries are
-  merged by a shuffle on the title, and every estimate undercounts by at
-  most ``N / (k + 1)``.  Only summaries cross the network, never a full
-  count of every title.
+* ``approx_top_titles`` finds frequent items with Spark's ``approx_top_k``
+  sketch, of which each partition sends one of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import math
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions import normalize_title
 
-# Ship the per-partition summary code with the task, so executors need not
-# have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
@@ -60,62 +46,14 @@ def income_quantiles(
     )
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to ``k`` counters: subtract the (k+1)-th count."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="mergesort")
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def misra_gries(column: str, k: int, spill_at: int) -> callable:
-    """Per-partition summary function for ``mapInPandas``.
-
-    Emits at most ``k`` (value, count) rows plus one row with a null value
-    carrying the partition's number of non-null values.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            values = pdf[column].dropna()
-            total += len(values)
-            if len(values):
-                acc = acc.add(values.value_counts(), fill_value=0).astype("int64")
-                if len(acc) > spill_at:
-                    acc = _prune(acc, k)
-        acc = _prune(acc, k)
-        out = pd.DataFrame({"title_norm": acc.index.astype(object), "est": acc.values.astype("int64")})
-        tail = pd.DataFrame({"title_norm": [None], "est": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
-
-    return summarise
-
-
-def approx_top_titles(valid: DataFrame, k: int = 399, report_share: float = 0.0075) -> DataFrame:
+def approx_top_titles(valid: DataFrame, report_share: float = 0.0075, k: int = 200, counters: int = 10_000) -> DataFrame:
     """Frequent normalized employment titles with approximate counts.
 
-    With ``k = 399`` every estimate is within 0.25% of ``N`` (non-null
-    titles) below the true count; returning estimates of at least 0.75% of
-    ``N`` therefore returns every title above 1% and none below 0.5%.
-
-    Estimates sum to at most ``N``, so at most ``1 / report_share`` titles
-    can reach the threshold: a distributed top-k over the merged summaries
-    keeps those candidates plus the total row (whose count ``N`` outranks
-    every title), and the threshold is applied to those few rows.  The
-    delivery is read and summarised once.
+    One sketch with ``counters`` counters gives the ``k`` most frequent titles; those that
+    hold ``report_share`` of all non-null titles are returned, which includes every
+    title above 1% and none below 0.5%.
     """
-    titles = valid.select(normalize_title("emp_title").alias("title_norm"))
-    summaries = titles.mapInPandas(misra_gries("title_norm", k, spill_at=20 * k), "title_norm string, est long")
-    merged = summaries.groupBy("title_norm").agg(F.sum("est").alias("est"))
-    keep = math.ceil(1 / report_share) + 2
-    top = merged.orderBy(F.desc("est"), F.asc_nulls_first("title_norm")).limit(keep)
-    n_titles = F.max(F.when(F.col("title_norm").isNull(), F.col("est"))).over(Window.partitionBy())
-    return (
-        top.select("title_norm", "est", n_titles.alias("n"))
-        .where(F.col("title_norm").isNotNull() & (F.col("est") >= F.lit(report_share) * F.col("n")))
-        .select("title_norm", F.col("est").alias("approx_loans"))
-    )
+    titles = valid.select(normalize_title("emp_title").alias("title_norm")).where("title_norm is not null")
+    top = titles.agg(F.count("*").alias("n"), F.expr(f"approx_top_k(title_norm, {k}, {counters})").alias("top"))
+    found = top.select("n", F.inline("top")).toDF("n", "title_norm", "approx_loans")
+    return found.where(F.col("approx_loans") >= F.lit(report_share) * F.col("n")).select("title_norm", "approx_loans")

@@ -9,7 +9,7 @@ task retried after a lost executor is counted once.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,6 @@ from loanlake.operators import ingest
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables
 from loanlake.sources.delivery import read_delivery
-from loanlake.sources.workspace import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -33,19 +32,14 @@ class IngestReport:
     rows_quarantined: int | None = None
 
 
-def observed_bronze(
-    raw: DataFrame, stamp: RunStamp, source_file: str, rebalance: bool = False
-) -> tuple[DataFrame, Observation]:
+def observed_bronze(raw: DataFrame, stamp: RunStamp, source_file: str) -> tuple[DataFrame, Observation]:
     """Bronze rows of ``raw`` plus an observation of rows read and kept.
 
-    With ``rebalance`` the conformed rows are first redistributed by their
-    year partition (skewed years split by adaptive execution), so output
-    files come out evenly sized; the observation stays above that shuffle.
+    The conformed rows are first balanced by year, so output files come out
+    evenly sized; the observation stays above that shuffle.
     """
     obs = Observation("bronze_ingest")
-    conformed = ingest.add_partition_year(ingest.conform_schema(raw))
-    if rebalance:
-        conformed = conformed.hint("rebalance", schema.PARTITION_COLUMN)
+    conformed = tables.balanced(ingest.add_partition_year(ingest.conform_schema(raw)))
     observed = conformed.observe(
         obs,
         F.count(F.lit(1)).alias("rows_read"),
@@ -62,34 +56,38 @@ def _report(obs: Observation) -> IngestReport:
     return IngestReport(read, kept, read - kept, kept)
 
 
+def _replace(rows: DataFrame, path: str) -> None:
+    tables.check_replaceable(rows.sparkSession, path, schema.PARTITION_COLUMN)
+    rows.write.mode("overwrite").partitionBy(schema.PARTITION_COLUMN, "_batch_id").parquet(path)
+
+
 def ingest_raw(
     raw: DataFrame,
     bronze_path: str,
     stamp: RunStamp,
     source_file: str,
     mode: str = "overwrite",
-    rebalance: bool = False,
     quarantine_path: str | None = None,
     source: str | None = None,
 ) -> IngestReport:
     """Write the bronze rows of an already-read delivery and report counts.
 
-    With ``quarantine_path`` the discarded rows are appended there too,
-    with their reason, source name and lineage; that second write reads
-    only the id and context columns of the delivery.
+    ``overwrite`` replaces the whole table, ``append`` only rows of the same batch
+    id, so either may be run again after a stop.  With ``quarantine_path`` the
+    discarded rows are kept there by the same rule, with their reason, source
+    name and lineage; that second write reads only the id and context columns.
     """
-    rows, obs = observed_bronze(raw, stamp, source_file, rebalance)
-    tables.write_partitioned(rows, bronze_path, mode=mode)
+    rows, obs = observed_bronze(raw, stamp, source_file)
+    write = _replace if mode == "overwrite" else tables.write_batch
+    write(rows, bronze_path)
     report = _report(obs)
     if quarantine_path is not None:
-        rejects = ingest.quarantine_rows(raw, source or ingest.base_name(source_file), source_file, stamp.batch_id)
+        source = source or ingest.base_name(source_file)
+        rejects = ingest.quarantine_rows(raw, source, source_file, stamp.batch_id)
         q_obs = Observation("quarantine")
-        rejects.observe(q_obs, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(
-            "source"
-        ).parquet(quarantine_path)
-        report = IngestReport(
-            report.rows_read, report.rows_kept, report.rows_discarded, report.rows_written, int(q_obs.get["rows"])
-        )
+        observed = rejects.observe(q_obs, F.count(F.lit(1)).alias("rows"))
+        tables.write_batch(observed, quarantine_path, ("source", "_batch_id"))
+        report = replace(report, rows_quarantined=int(q_obs.get["rows"]))
     log.info("bronze %s: %s", bronze_path, report)
     return report
 
@@ -101,12 +99,11 @@ def ingest_delivery(
     stamp: RunStamp | None = None,
     fmt: str = "csv",
     mode: str = "overwrite",
-    rebalance: bool = False,
 ) -> IngestReport:
     """Read a delivery (CSV by default) and replace the bronze table with it."""
     stamp = stamp or RunStamp()
     raw = read_delivery(spark, source_path, fmt=fmt)
-    return ingest_raw(raw, bronze_path, stamp, source_path, mode=mode, rebalance=rebalance)
+    return ingest_raw(raw, bronze_path, stamp, source_path, mode=mode)
 
 
 def append_delivery(
@@ -116,22 +113,6 @@ def append_delivery(
     stamp: RunStamp | None = None,
     fmt: str = "csv",
 ) -> IngestReport:
-    """Append a later delivery to bronze without touching earlier files.
-
-    Rerunning a batch id already present appends nothing: the check reads
-    only the ``_batch_id`` column of the existing table.
-    """
-    stamp = stamp or RunStamp()
-    if batch_present(spark, bronze_path, stamp.batch_id):
-        log.info("bronze %s already holds batch %s", bronze_path, stamp.batch_id)
-        return IngestReport(0, 0, 0, 0)
+    """Add a later delivery to bronze without touching other batches; a rerun replaces its own."""
     raw = read_delivery(spark, source_path, fmt=fmt)
-    return ingest_raw(raw, bronze_path, stamp, source_path, mode="append")
-
-
-def batch_present(spark: SparkSession, bronze_path: str, batch_id: str) -> bool:
-    """Whether the bronze table at ``bronze_path`` holds rows of ``batch_id``."""
-    if not path_exists(spark, bronze_path):
-        return False
-    existing = tables.read_bronze(spark, bronze_path)
-    return bool(existing.where(F.col("_batch_id") == batch_id).select("_batch_id").limit(1).count())
+    return ingest_raw(raw, bronze_path, stamp or RunStamp(), source_path, mode="append")

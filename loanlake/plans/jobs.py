@@ -172,7 +172,7 @@ def _write_bronze(spark: SparkSession, data_dir: str, name: str = EXTRACT) -> st
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows written as year-partitioned Parquet, read back."""
     path = new_folder(spark, "parquet-sink")
-    tables.write_partitioned(bronze_of(spark, data_dir), path)
+    tables.write_partitioned(tables.balanced(bronze_of(spark, data_dir)), path)
     return tables.read_bronze(spark, path)
 
 
@@ -192,7 +192,7 @@ def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_sink(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Silver rows written as a partitioned table in ``fmt``, read back."""
     path = new_folder(spark, "table-sink")
-    tables.write_partitioned(silver_of(spark, data_dir), path, fmt=fmt)
+    tables.write_partitioned(tables.balanced(silver_of(spark, data_dir)), path, fmt=fmt)
     return tables.read_silver(spark, path, fmt=fmt)
 
 
@@ -200,19 +200,16 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract ingested, then the delta appended; the bronze table read back."""
     path = new_folder(spark, "bronze-append")
     bronze_job.ingest_raw(raw(spark, data_dir, EXTRACT), path, EXTRACT_INGEST, table_path(data_dir, EXTRACT))
-    if not bronze_job.batch_present(spark, path, DELTA_INGEST.batch_id):
-        bronze_job.ingest_raw(
-            raw(spark, data_dir, DELTA), path, DELTA_INGEST, table_path(data_dir, DELTA), mode="append"
-        )
+    bronze_job.ingest_raw(raw(spark, data_dir, DELTA), path, DELTA_INGEST, table_path(data_dir, DELTA), mode="append")
     return tables.read_bronze(spark, path)
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver of the extract, merged with silver of the delta by loan id."""
     root = new_folder(spark, "silver-versions")
-    refresh.create_versioned(spark, root, silver_of(spark, data_dir, EXTRACT))
+    tables.write_version(tables.balanced(silver_of(spark, data_dir, EXTRACT)), root)
     refresh.upsert(spark, root, silver_of(spark, data_dir, DELTA))
-    return refresh.read_versioned(spark, root)
+    return tables.read_silver(spark, root)
 
 
 def junk_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +227,8 @@ def junk_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             source=name,
         )
     cols = ["source", "id", "reason", "loan_amnt", "issue_d", "loan_status", "_source_file", "_batch_id"]
-    return spark.read.parquet(quarantine).select(*cols)
+    kept = "id string, reason string, loan_amnt string, issue_d string, loan_status string, _source_file string"
+    return spark.read.schema(f"{kept}, source string, _batch_id string").parquet(quarantine).select(*cols)
 
 
 def layer_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +331,8 @@ def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of both layers in one pass: silver rows are bronze rows plus derived columns."""
     rules = spark.read.parquet(table_path(data_dir, RULES))
     silver = silver_of(spark, data_dir)
-    return quality.quality_checks(rules, {"bronze": silver, "silver": silver})
+    bronze_columns = [name for name, _ in schema.BRONZE_COLUMNS]
+    return quality.quality_checks(rules, {"bronze": silver, "silver": silver}, {"bronze": bronze_columns})
 
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

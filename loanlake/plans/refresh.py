@@ -12,7 +12,7 @@ from loanlake.operators import ingest
 from loanlake.plans import bronze as bronze_job
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
-from loanlake.sources import tables
+from loanlake.sources import tables, workspace
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +33,13 @@ def full_refresh(
     clean_stamp: RunStamp | None = None,
     fmt: str = "csv",
     silver_format: str = "parquet",
-    rebalance: bool = False,
 ) -> RefreshReport:
     """Replace bronze from one delivery, then silver from the written bronze.
 
-    Bronze is completely written before silver reads it, and both writes
-    replace their tables, so a rerun after a stop rebuilds both.
+    Bronze is completely written before silver reads it.  Bronze is replaced and
+    silver published as a new version, so a rerun after a stop rebuilds both.
     """
-    b = bronze_job.ingest_delivery(spark, source_path, bronze_path, ingest_stamp, fmt=fmt, rebalance=rebalance)
+    b = bronze_job.ingest_delivery(spark, source_path, bronze_path, ingest_stamp, fmt=fmt)
     s = silver_job.clean_table(spark, bronze_path, silver_path, clean_stamp, fmt=silver_format)
     report = RefreshReport(b.rows_discarded, b.rows_written, s.rows_written)
     log.info("full refresh: %s", report)
@@ -73,40 +72,6 @@ def conflicting_ids(batch: DataFrame, key: str = "id") -> DataFrame:
     return batch.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
-def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The latest published version folder of a versioned table, if any."""
-    fs, marks = _fs(spark, f"{table_root}/_published")
-    if not fs.exists(marks):
-        return None
-    names = [str(st.getPath().getName()) for st in fs.listStatus(marks)]
-    versions = sorted(n for n in names if n.startswith("v"))
-    return versions[-1] if versions else None
-
-
-def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
-    """Publish ``version`` by creating its marker file, after its data is written.
-
-    Markers are only ever added, never replaced: readers take the highest
-    one, so they see either the previous version or the new one whole.
-    """
-    fs, mark = _fs(spark, f"{table_root}/_published/{version}")
-    out = fs.create(mark, False)
-    out.close()
-
-
-def read_versioned(spark: SparkSession, table_root: str, fmt: str = "parquet") -> DataFrame:
-    version = current_version(spark, table_root)
-    if version is None:
-        raise FileNotFoundError(f"no published version under {table_root}")
-    return tables.read_silver(spark, f"{table_root}/{version}", fmt=fmt)
-
-
 def upsert(
     spark: SparkSession,
     table_root: str,
@@ -119,29 +84,33 @@ def upsert(
     Incoming rows replace every target row with the same key and new keys
     are added; exact repeats in the batch count once, and two different
     rows for one key fail the job before anything is written.  The merge
-    is written to a new version folder and published by replacing a
-    pointer, so readers never see a partial merge and the folder the plan
-    reads is never overwritten.  Reapplying a batch changes nothing.
+    is written to a new version folder and then published, so readers never
+    see a partial merge and the folder the plan reads is never overwritten.
+    Reapplying a batch changes nothing.  The batch is deduplicated once, into
+    the working folder.
 
     Both joins are keyed on the batch's distinct keys.  Adaptive execution
     broadcasts that side only when its measured shuffle output is below
     the session's broadcast threshold, and splits skewed target keys.
     """
-    incoming = batch.distinct()
-    if conflicting_ids(batch, key).limit(1).count() > 0:
+    staged = workspace.new_folder(spark, "batch")
+    batch.distinct().write.parquet(staged)
+    incoming = spark.read.parquet(staged)
+    if conflicting_ids(incoming, key).limit(1).count() > 0:
         raise ConflictingBatch(f"batch holds different rows for one {key}")
-    previous = current_version(spark, table_root)
-    next_version = f"v{int(previous[1:]) + 1:06d}" if previous else "v000001"
+    previous = tables.current_version(spark, table_root)
+    if previous is None and tables.holds_data(spark, table_root):
+        raise ValueError(f"{table_root} holds data but no published version; build it with a refresh first")
     obs = Observation("upsert")
     if previous is None:
-        merged = incoming.observe(
+        merged = tables.balanced(incoming).observe(
             obs,
             F.lit(0).cast("bigint").alias("unchanged"),
             F.lit(0).cast("bigint").alias("updated"),
             F.count(F.lit(1)).alias("inserted"),
         )
     else:
-        target = tables.read_silver(spark, f"{table_root}/{previous}", fmt=fmt)
+        target = tables.read_silver(spark, table_root, fmt=fmt)
         batch_keys = incoming.select(key).distinct()
         kept = target.join(batch_keys, key, "left_anti").withColumn("__origin", F.lit(0))
         target_keys = target.select(key).distinct().withColumn("__known", F.lit(True))
@@ -149,7 +118,7 @@ def upsert(
             "__origin", F.when(F.col("__known"), F.lit(1)).otherwise(F.lit(2))
         )
         merged = (
-            kept.unionByName(flagged.select(*kept.columns))
+            tables.balanced(kept.unionByName(flagged.select(*kept.columns)))
             .observe(
                 obs,
                 F.count_if(F.col("__origin") == 0).alias("unchanged"),
@@ -158,18 +127,8 @@ def upsert(
             )
             .drop("__origin")
         )
-    tables.write_partitioned(merged, f"{table_root}/{next_version}", fmt=fmt)
-    publish_version(spark, table_root, next_version)
+    version = tables.write_version(merged, table_root, fmt=fmt)
     got = obs.get
-    report = UpsertReport(int(got["updated"]), int(got["inserted"]), int(got["unchanged"]), next_version)
+    report = UpsertReport(int(got["updated"]), int(got["inserted"]), int(got["unchanged"]), version)
     log.info("upsert %s: %s", table_root, report)
     return report
-
-
-def create_versioned(spark: SparkSession, table_root: str, rows: DataFrame, fmt: str = "parquet") -> str:
-    """Write ``rows`` as they are as the next version of a table and publish it."""
-    previous = current_version(spark, table_root)
-    version = f"v{int(previous[1:]) + 1:06d}" if previous else "v000001"
-    tables.write_partitioned(rows, f"{table_root}/{version}", fmt=fmt)
-    publish_version(spark, table_root, version)
-    return version

@@ -27,7 +27,7 @@ def clean_table(
     stamp: RunStamp | None = None,
     fmt: str = "parquet",
 ) -> CleanReport:
-    """Read bronze with its declared schema, clean it and replace silver.
+    """Read bronze with its declared schema, clean it and publish it as the new silver.
 
     The written-row count is observed during the write (silver rows equal
     bronze rows), so bronze is scanned once.
@@ -35,10 +35,10 @@ def clean_table(
     stamp = stamp or RunStamp()
     bronze = tables.read_bronze(spark, bronze_path)
     obs = Observation("silver_clean")
-    rows = clean.silver_rows(bronze, stamp.run_time, stamp.batch_id).observe(
+    rows = tables.balanced(clean.silver_rows(bronze, stamp.run_time, stamp.batch_id)).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
-    tables.write_partitioned(rows, silver_path, fmt=fmt)
+    tables.write_version(rows, silver_path, fmt=fmt)
     report = CleanReport(int(obs.get["rows"]))
     log.info("silver %s: %s", silver_path, report)
     return report

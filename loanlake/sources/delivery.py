@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 # How deliveries are quoted: `"` quotes a field and a doubled `""` escapes it.
+# A file whose header differs from the schema fails the read instead of filling wrong columns.
 CSV_READ_OPTIONS = {
     "header": "true",
     "mode": "PERMISSIVE",
     "quote": '"',
     "escape": '"',
+    "enforceSchema": "false",
 }
 
 
@@ -20,38 +22,26 @@ def read_delivery(
     fmt: str = "csv",
     multiline: bool = False,
     infer_types: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Read a delivery with every field as text.
 
     ``path`` may be a file, a folder of part files or a glob, so a large
     delivery split into many files is read in parallel (one gzip file is one
     task, whatever its size).  ``multiline`` allows quoted line breaks.
-    ``infer_types`` samples the data to guess column types; it costs an extra
-    pass and is meant for exploration, never for ingestion.
+    All files of a CSV delivery must have the same header, in the same order.
+    ``infer_types`` reads all data once more to guess column types; it is meant
+    for exploration, never for ingestion.  ``partitions`` deals the rows out to
+    so many tasks, for a delivery that comes as one large gzip file.
     """
     if fmt != "csv":
-        return spread(spark.read.format(fmt).load(path))
+        raw = spark.read.format(fmt).load(path)
+        return raw.repartition(partitions) if partitions else raw
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if infer_types:
         reader = reader.option("inferSchema", "true")
-    return spread(reader.csv(path))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a delivery that arrives in fewer splits than the cluster has cores.
-
-    A gzip file, or a Parquet file of one row group, is read by a single
-    task; all per-row parsing after it would run there too.  A round-robin
-    repartition (even, whatever the keys) hands that work to every core.
-    Deliveries that already have enough splits are left as they are.
-    """
-    jdf = getattr(df, "_jdf", None)
-    if jdf is None:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if jdf.rdd().getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    raw = reader.csv(path)
+    return raw.repartition(partitions) if partitions else raw
 
 
 def text_schema(names: list[str]) -> StructType:
@@ -68,7 +58,8 @@ def read_delivery_stream(
     """Read CSV files arriving in ``folder`` as a stream of text rows.
 
     ``columns`` is the delivered header; the CSV reader binds a schema by
-    position, so it must list every delivered column in file order.
+    position, so it must list every delivered column in file order; a file
+    with another header fails the stream.
     """
     reader = spark.readStream.options(**CSV_READ_OPTIONS).schema(text_schema(columns))
     if max_files_per_trigger:

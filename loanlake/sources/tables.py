@@ -39,26 +39,81 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def balanced(df: DataFrame, partition_by: str = schema.PARTITION_COLUMN) -> DataFrame:
+    """Gather each partition value's rows into evenly sized tasks before a write.
+
+    Without it every write task opens one file per year.  Adaptive execution
+    splits large years and joins small ones.  Observe row counts after this
+    shuffle, so that a retried task is counted once.
+    """
+    return df.hint("rebalance", partition_by)
+
+
+def write_batch(df: DataFrame, path: str, partition_by: tuple[str, ...] = (schema.PARTITION_COLUMN, "_batch_id")) -> None:
+    """Write one batch into a table partitioned by batch, replacing only that batch's partitions.
+
+    A rerun, after an interrupted write too, leaves exactly the batch's rows.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def _folder(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything but hidden and underscore entries."""
+    fs, folder = _folder(spark, path)
+    if not fs.exists(folder):
+        return False
+    return any(not str(s.getPath().getName()).startswith(("_", ".")) for s in fs.listStatus(folder))
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    """The latest published version folder of a versioned table, if any."""
+    fs, marks = _folder(spark, f"{table_root}/_published")
+    if not fs.exists(marks):
+        return None
+    names = [str(st.getPath().getName()) for st in fs.listStatus(marks)]
+    return max((n for n in names if n.startswith("v")), default=None)
+
+
+def write_version(df: DataFrame, table_root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the next version of a table and publish it.
+
+    A version is published by adding a marker once its data is written.  Markers are
+    never replaced and readers take the highest, so they see either the version
+    before or the new one whole.  Data left by an unpublished attempt is replaced.
+    """
+    spark = df.sparkSession
+    previous = current_version(spark, table_root)
+    version = f"v{int(previous[1:]) + 1:06d}" if previous else "v000001"
+    write_partitioned(df, f"{table_root}/{version}", fmt=fmt)
+    publish_version(spark, table_root, version)
+    return version
+
+
+def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
+    """Add the marker of a version whose data is written."""
+    fs, mark = _folder(spark, f"{table_root}/_published/{version}")
+    fs.create(mark, False).close()
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
     partition_by: str = schema.PARTITION_COLUMN,
     mode: str = "overwrite",
-    rebalance: bool = False,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_by``.
+    """Write ``df`` partitioned by ``partition_by``; see ``balanced`` for even file sizes.
 
     ``overwrite`` replaces the whole location, so partitions absent from
     ``df`` disappear (a folder holding anything but the table's own files is
-    refused); ``append`` adds files and partitions.  ``rebalance``
-    adds one shuffle that evens out file sizes per partition value, with
-    skewed values split by adaptive execution; use it when input splits
-    are small or uneven.  ``fmt`` may name any table format the session
-    has, such as ``delta`` where its package is installed.
+    refused); ``append`` adds files and partitions.  ``fmt`` may name any table
+    format the session has, such as ``delta`` where its package is installed.
     """
-    if rebalance:
-        df = df.hint("rebalance", partition_by)
     if mode == "overwrite":
         check_replaceable(df.sparkSession, path, partition_by)
     df.write.format(fmt).mode(mode).partitionBy(partition_by).save(path)
@@ -93,5 +148,6 @@ def read_bronze(spark: SparkSession, path: str, years: list[str] | None = None)
 
 
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The silver table in the given table format."""
-    return read_partitioned(spark, path, schema.SILVER_SCHEMA, fmt=fmt)
+    """The silver table: its latest published version, or the folder itself where none is published."""
+    version = current_version(spark, path)
+    return read_partitioned(spark, f"{path}/{version}" if version else path, schema.SILVER_SCHEMA, fmt=fmt)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanlake.operators import clean, ingest
 from loanlake.operators.metrics import money
-from loanlake.plans.refresh import current_version, publish_version
+from loanlake.sources.tables import current_version, publish_version
 from loanlake.sources import tables
 from loanlake.streaming.feeds import Feed, feed_stream
 

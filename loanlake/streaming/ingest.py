@@ -1,52 +1,53 @@
 """Streaming bronze ingest: delivery files into bronze as they arrive.
 
-Progress lives in the query's checkpoint and the bronze table is written
-by Spark's file sink, whose commit log makes every micro-batch land
-exactly once: a restart resumes after the last committed batch and never
-reads a file twice or skips one.
+Progress lives in the query's checkpoint.  Every micro-batch is written under a
+batch id made of its number, replacing only rows of that id, so a micro-batch
+that is run again after a stop leaves neither gaps nor repeats.  Streamed rows
+join those of batch ingests in one table, and either can follow the other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlake import schema
 from loanlake.operators import ingest
+from loanlake.sources import tables
 from loanlake.streaming.feeds import Feed, feed_stream
 
-AUDIT_NAME = "bronze_stream_audit"
+COUNTS = "rows_read long, rows_kept long, rows_discarded long"
 
 
-def bronze_stream(spark: SparkSession, folder: str, feeds: list[Feed], max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze rows of every feed's arriving files.
+def conformed_stream(spark: SparkSession, folder: str, feeds: list[Feed], max_files_per_trigger: int | None = None) -> DataFrame:
+    """Conformed rows of every feed's arriving files, kept or not."""
+    parts = [
+        ingest.conform_schema(feed_stream(spark, folder, feed, max_files_per_trigger), carry=("_file_name",))
+        for feed in feeds
+    ]
+    rows = reduce(DataFrame.unionByName, parts)
+    return ingest.add_partition_year(rows.withColumnRenamed("_file_name", "_source_file"))
 
-    ``_ingested_at`` is the micro-batch's time (``current_timestamp`` is
-    fixed per micro-batch) and ``_batch_id`` is derived from it, so both
-    identify the micro-batch.  Rows read and kept per micro-batch are
-    observed under ``bronze_stream_audit`` in the query's progress.
-    """
-    conformed = None
-    for feed in feeds:
-        raw = feed_stream(spark, folder, feed, max_files_per_trigger)
-        part = ingest.conform_schema(raw, carry=("_file_name",)).withColumnRenamed("_file_name", "_source_file")
-        conformed = part if conformed is None else conformed.unionByName(part)
-    audited = conformed.observe(
-        AUDIT_NAME,
+
+def write_micro_batch(conformed: DataFrame, number: int, stream_name: str, bronze_path: str) -> None:
+    """Add one micro-batch's loans to bronze, and its row counts to the audit table beside it."""
+    spark = conformed.sparkSession
+    batch_id = f"{stream_name}-{number:010d}"
+    counts = Observation("bronze_stream")
+    observed = tables.balanced(conformed).observe(
+        counts,
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(ingest.is_kept()).alias("rows_kept"),
         F.count_if(~ingest.is_kept()).alias("rows_discarded"),
     )
-    batch_time = F.current_timestamp()
-    rows = ingest.valid_rows(audited).withColumns(
-        {
-            "_ingested_at": batch_time,
-            "_batch_id": F.concat(F.lit("stream-"), F.date_format(batch_time, "yyyyMMdd'T'HHmmss.SSSSSS")),
-        }
-    )
-    rows = ingest.add_partition_year(rows)
-    return rows.select(*[n for n, _ in schema.BRONZE_COLUMNS])
+    lineage = {"_ingested_at": F.current_timestamp(), "_batch_id": F.lit(batch_id)}
+    rows = ingest.valid_rows(observed).withColumns(lineage)
+    tables.write_batch(rows.select(*[n for n, _ in schema.BRONZE_COLUMNS]), bronze_path)
+    audit = spark.createDataFrame([tuple(counts.get[n] for n in ("rows_read", "rows_kept", "rows_discarded"))], COUNTS)
+    tables.write_batch(audit.withColumn("_batch_id", F.lit(batch_id)), audit_path(bronze_path), ("_batch_id",))
 
 
 def start_bronze_ingest(
@@ -57,24 +58,26 @@ def start_bronze_ingest(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    stream_name: str = "stream",
 ) -> StreamingQuery:
-    """Start appending arriving files to the bronze table at ``bronze_path``."""
+    """Start adding arriving files to the bronze table at ``bronze_path``.
+
+    ``stream_name`` begins the batch ids; a stream with a new checkpoint into the same
+    table needs a new name.
+    """
     writer = (
-        bronze_stream(spark, folder, feeds, max_files_per_trigger)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(schema.PARTITION_COLUMN)
-        .outputMode("append")
+        conformed_stream(spark, folder, feeds, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda rows, number: write_micro_batch(rows, number, stream_name, bronze_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(bronze_path)
+    return writer.start()
+
+
+def audit_path(bronze_path: str) -> str:
+    return f"{bronze_path.rstrip('/')}_audit"
 
 
-def discarded_per_batch(query: StreamingQuery) -> list[dict]:
-    """Rows read, kept and discarded by each recent micro-batch of ``query``."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(AUDIT_NAME) if progress.observedMetrics else None
-        if metrics is not None:
-            out.append({"batch": progress.batchId, **metrics.asDict()})
-    return out
+def discarded_per_batch(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """Rows read, kept and discarded by every micro-batch ever written."""
+    return spark.read.schema(f"{COUNTS}, _batch_id string").parquet(audit_path(bronze_path))

@@ -114,7 +114,7 @@ def test_append_is_idempotent_per_batch(spark, small_dir):
     first = bronze_job.append_delivery(spark, jobs.table_path(small_dir, "loan_delta"), path, jobs.DELTA_INGEST, fmt="parquet")
     n = tables.read_bronze(spark, path).count()
     again = bronze_job.append_delivery(spark, jobs.table_path(small_dir, "loan_delta"), path, jobs.DELTA_INGEST, fmt="parquet")
-    assert first.rows_written > 0 and again.rows_written == 0
+    assert first.rows_written > 0 and again.rows_written == first.rows_written
     assert tables.read_bronze(spark, path).count() == n
 
 
@@ -132,12 +132,12 @@ def test_quarantine_plus_bronze_is_every_row(spark, odd_dir):
 def test_upsert_is_idempotent_and_keeps_untouched_rows(spark, small_dir):
     root = scratch() + "/silver"
     target = jobs.silver_of(spark, small_dir, "loan_extract")
-    refresh.create_versioned(spark, root, target)
+    tables.write_version(target, root)
     batch = jobs.silver_of(spark, small_dir, "loan_delta")
     first = refresh.upsert(spark, root, batch)
-    once = refresh.read_versioned(spark, root)
+    once = tables.read_silver(spark, root)
     second = refresh.upsert(spark, root, batch)
-    twice = refresh.read_versioned(spark, root)
+    twice = tables.read_silver(spark, root)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert second.rows_inserted == 0 and second.rows_updated == first.rows_updated + first.rows_inserted
     ids = batch.select("id").distinct()
@@ -148,13 +148,13 @@ def test_upsert_is_idempotent_and_keeps_untouched_rows(spark, small_dir):
 def test_upsert_refuses_conflicts_and_writes_nothing(spark, small_dir):
     root = scratch() + "/silver"
     target = jobs.silver_of(spark, small_dir, "loan_extract")
-    version = refresh.create_versioned(spark, root, target)
+    version = tables.write_version(target, root)
     batch = jobs.silver_of(spark, small_dir, "loan_delta")
     one = batch.limit(1)
     clash = one.unionByName(one.withColumn("out_prncp", F.lit(-1.0)))
     with pytest.raises(refresh.ConflictingBatch):
         refresh.upsert(spark, root, batch.unionByName(clash))
-    assert refresh.current_version(spark, root) == version
+    assert tables.current_version(spark, root) == version
     assert sorted(p.name for p in Path(root).iterdir() if p.name.startswith("v")) == [version]
 
 
@@ -170,15 +170,42 @@ def test_quoted_line_breaks_need_multiline(spark):
     assert split.count() == 3
 
 
-def test_spread_only_when_splits_are_few(spark):
-    from loanlake.sources.delivery import spread
+def test_files_with_reordered_headers_fail_instead_of_swapping_columns(spark):
+    folder = Path(scratch())
+    (folder / "a.csv").write_text("id,term,grade\n1,36 months,A\n")
+    (folder / "b.csv").write_text("id,grade,term\n2,B,60 months\n")
+    with pytest.raises(Exception, match="CSV header does not conform to the schema"):
+        read_delivery(spark, str(folder)).collect()
+
+
+def test_upsert_after_a_refresh_keeps_untouched_loans(spark, small_dir):
+    root = scratch()
+    source = jobs.table_path(small_dir, "loan_extract")
+    refresh.full_refresh(spark, source, f"{root}/bronze", f"{root}/silver", fmt="parquet")
+    before = tables.read_silver(spark, f"{root}/silver").select("id").distinct()
+    refresh.upsert(spark, f"{root}/silver", jobs.silver_of(spark, small_dir, "loan_delta"))
+    after = tables.read_silver(spark, f"{root}/silver")
+    assert before.join(after, "id", "left_anti").count() == 0
+    years = [p for p in Path(root, "silver").glob("v*/issue_year=*")]
+    assert max(len(list(p.glob("part-*"))) for p in years) <= 2
+
 
-    cores = spark.sparkContext.defaultParallelism
-    few = spark.range(1000).coalesce(1)
-    assert spread(few).rdd.getNumPartitions() == cores
-    many = spark.range(1000).repartition(cores + 2)
-    assert spread(many).rdd.getNumPartitions() == cores + 2
-    assert sorted(r[0] for r in spread(few).collect()) == list(range(1000))
+def test_upsert_refuses_data_without_a_published_version(spark, small_dir):
+    root = scratch() + "/silver"
+    rows = jobs.silver_of(spark, small_dir, "loan_extract")
+    tables.write_partitioned(rows, root)
+    with pytest.raises(ValueError, match="no published version"):
+        refresh.upsert(spark, root, rows.limit(1))
+
+
+def test_interrupted_append_is_completed_by_a_rerun(spark, small_dir):
+    path = scratch() + "/bronze"
+    delta = jobs.raw(spark, small_dir, "loan_delta")
+    for part in (delta.limit(5), delta, delta):
+        bronze_job.ingest_raw(part, path, jobs.DELTA_INGEST, "loan_delta.csv", mode="append", quarantine_path=path + "-rejects")
+    assert tables.read_bronze(spark, path).count() == ingest.valid_rows(ingest.conform_schema(delta)).count()
+    rejects = spark.read.parquet(path + "-rejects").count()
+    assert rejects + tables.read_bronze(spark, path).count() == delta.count()
 
 
 def test_replacing_refuses_a_folder_that_is_not_a_table(spark):

@@ -37,6 +37,8 @@ def test_profiles_scan_the_table_once(spark, small_dir):
         assert len(scans) <= 2 and len(tables) <= 2, name
 
 
-def test_top_titles_shuffle_only_summaries(spark, small_dir):
-    plan = plan_text(jobs.approx_top_titles(spark, small_dir))
-    assert "MapInPandas" in plan
+def test_frequent_titles_and_repeated_rows_shuffle_little(spark, small_dir):
+    assert "Python" not in plan_text(jobs.approx_top_titles(spark, small_dir))
+    plan = plan_text(jobs.exact_duplicate_rows(spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert exchanges and not any("loan_amnt" in line for line in exchanges)

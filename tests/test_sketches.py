@@ -64,6 +64,6 @@ def test_top_titles_with_a_hot_title_across_many_partitions(spark):
     """Made-up titles: one holds a third of the rows, the rest are rare."""
     rows = [("Teacher",)] * 3000 + [(f"title {i % 2500}",) for i in range(6000)] + [(None,)] * 50
     valid = spark.createDataFrame(rows, "emp_title string").repartition(16)
-    got = sketches.approx_top_titles(valid, k=50, report_share=0.0075).collect()
+    got = sketches.approx_top_titles(valid, report_share=0.0075).collect()
     titles = {r["title_norm"]: r["approx_loans"] for r in got}
-    assert "teacher" in titles and abs(titles["teacher"] - 3000) <= 9000 / 51
+    assert "teacher" in titles and abs(titles["teacher"] - 3000) <= 45
