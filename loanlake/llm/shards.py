@@ -32,6 +32,8 @@ def splitters(keyed: DataFrame, n_ranges: int, tolerance: float = 0.001) -> list
     ``tolerance`` of a range's size on its wrong side, unless one key alone holds more.
     """
     total = keyed.agg(F.sum("size")).first()[0] or 0
+    if not total:
+        return []
     slack = tolerance * total / n_ranges
     wanted = {i: total * i / n_ranges for i in range(1, n_ranges)}
     found: dict[int, int] = {}
@@ -75,8 +77,8 @@ def byte_shards(docs: DataFrame, n_shards: int = 8, ranges_per_shard: int = 16)
     ).write.parquet(folder)
     keyed = spark.read.parquet(folder)
     starts = splitters(keyed, n_shards * ranges_per_shard)
-    passed = F.filter(F.array(*[F.lit(s).cast("long") for s in starts]), lambda s: s <= F.col("key"))
-    ranged = keyed.withColumn("range", F.size(passed) if starts else F.lit(0)).withColumn(
+    begun = F.array(*[F.lit(s) for s in starts]).cast("array<long>")
+    ranged = keyed.withColumn("range", F.size(F.filter(begun, lambda s: s <= F.col("key")))).withColumn(
         "shard", F.expr(f"int(range div {ranges_per_shard})")
     )
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
