@@ -9,10 +9,12 @@ longest common run of labels in order, aligned within the band that the
 threshold allows, makes up ``least_similarity`` of both texts' labels.
 
 Texts with the same words are one class from the start, so copies are never
-compared.  In each bucket of equal sketches all classes are compared with the
-first; only classes that this leaves apart are then compared with the rest of
-their bucket.  So every two classes that share a sketch end up together if
-they are similar, without listing all pairs of a large group.
+compared.  Labels that no other candidate has can't match anything: they rule out most
+classes, and most pairs, by counting alone.  In each bucket of equal sketches all
+classes are compared with the one that has fewest such labels of its own, the most
+typical of them; those left apart are compared with the next such one, and only
+what is still apart then with the rest of the bucket.  So every two similar classes
+that share a sketch end up together, without listing all pairs of a large group.
 
 Texts of fewer than five words are one k-mer; all empty and null texts are one
 class.  A null ``doc_id`` comes last.  Rows that repeat a ``doc_id`` share its group.
@@ -21,7 +23,6 @@ class.  A null ``doc_id`` comes last.  Rows that repeat a ``doc_id`` share its g
 from __future__ import annotations
 
 from bisect import bisect_left
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,16 +118,28 @@ def _sketched(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(digests, pa.string()), lists], ["digest", "sketches"])
 
 
+def _labelled(texts: pa.Array) -> pa.Array:
+    found = [labels(text.as_py()).view(np.int64) for text in texts]
+    ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found or [np.empty(0, np.int64)])))
+
+
 def _similar(a: Column, b: Column, least: float) -> Column:
     @F.arrow_udf("boolean")
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
-        known = lru_cache(maxsize=64)(labels)
-        pairs = zip(left, right, strict=True)
-        return pa.array([similarity(known(x.as_py()), known(y.as_py()), least) >= least - 1e-9 for x, y in pairs], pa.bool_())
+        pairs = ((x.values.to_numpy(), y.values.to_numpy()) for x, y in zip(left, right, strict=True))
+        return pa.array([similarity(x, y, least) >= least - 1e-9 for x, y in pairs], pa.bool_())
 
     return verify(a, b)
 
 
+def _may_match(a: str, b: str, least: float) -> Column:
+    """Whether two classes can be similar, given their labels (``n``) and those only they have (``own``)."""
+    a, b = F.col(a), F.col(b)
+    common = F.least(a["n"] - a["own"], b["n"] - b["own"])
+    return common >= F.greatest(a["n"] + b["own"], b["n"] + a["own"]) * least - 1e-6
+
+
 class _Tables:
     """Tables of one run, each written once to the shared working folder."""
 
@@ -169,31 +182,55 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     sketched = F.arrow_udf(_sketched, "digest string, sketches array<long>")
     members = tables.keep(docs.select(ids, sketched("text").alias("s")).select("id", "s.digest", "s.sketches"))
     classes = tables.keep(members.groupBy("digest").agg(F.min("id").alias("node"), F.first("sketches").alias("sketches")))
-    in_bucket = classes.select("node", F.posexplode("sketches").alias("sketch", "value"))
-    shared = in_bucket.groupBy("sketch", "value").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    buckets = tables.keep(in_bucket.join(shared.drop("last"), ["sketch", "value"]))
+    bucket = ["sketch", "value"]
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        """Rows of the buckets that hold more than one class."""
+        many = rows.groupBy(bucket).agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        return rows.join(many.select(bucket), bucket)
+
+    in_bucket = crowded(classes.select("node", F.posexplode("sketches").alias(*bucket)))
+    candidates = tables.keep(in_bucket.select(F.col("node").alias("id")).distinct())
+    texts = docs.select(ids, "text").join(candidates, "id").dropDuplicates(["id"])
+    marked = tables.keep(texts.select(F.col("id").alias("node"), F.arrow_udf(_labelled, "array<long>")("text").alias("labels")))
+    single = marked.select("node", F.explode("labels").alias("label")).groupBy("label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    own = single.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    counted = marked.join(own, "node", "left").select("node", F.size("labels").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
+    likely = counted.where(F.col("own") <= F.col("n") * (1 - least_similarity) + 1e-6).join(classes.select("node", "sketches"), "node")
+    row = F.struct("own", "node", "n", "sketches").alias("member")
+    buckets = tables.keep(crowded(in_bucket.join(likely, "node")).select(*bucket, row))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = tables.keep(pairs.select("a", "b").distinct())
-        wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        texts = tables.keep(docs.select(ids, "text").join(wanted, "id").dropDuplicates(["id"]))
-        left, right = texts.toDF("a", "left"), texts.toDF("b", "right")
+        pairs = tables.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        left, right = marked.toDF("a", "left"), marked.toDF("b", "right")
         near = _similar(F.col("left"), F.col("right"), least_similarity)
-        return tables.keep(pairs.join(right, "b").join(left, "a").where(near).select("a", "b"))
-
-    edges = verified(buckets.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b")))
-    roots = components(edges, tables)
+        return tables.keep(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"))
 
     def rooted(nodes: DataFrame, node: str, root: str) -> DataFrame:
         found = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
         joined = nodes.join(found, F.col(node) == F.col("_node"), "left")
         return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
-    placed = tables.keep(rooted(rooted(buckets, "node", "root"), "first", "first_root"))
-    apart = placed.where("root != first_root").select("sketch", "value", F.col("node").alias("a"), F.col("root").alias("a_root"))
-    rest = placed.where("node != first").select("sketch", "value", F.col("node").alias("b"), F.col("root").alias("b_root"))
-    open_pairs = apart.join(rest, ["sketch", "value"]).where("a_root != b_root")
-    more = verified(open_pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+    def split(rows: DataFrame) -> DataFrame:
+        """Members with their root, and the root of the most typical member of their bucket."""
+        placed = rooted(rows, "member.node", "root")
+        hubs = placed.groupBy(bucket).agg(F.min(F.struct("member", "root")).alias("hub"))
+        return tables.keep(placed.join(hubs, bucket).select(*bucket, "member", "root", "hub.*").toDF(*bucket, "member", "root", "hub", "hub_root"))
+
+    edges = None
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    open_rows = buckets
+    for _ in range(2):
+        compared = split(open_rows).where("root != hub_root")
+        near = verified(compared.where(_may_match("member", "hub", least_similarity)).select(F.col("member.node").alias("a"), F.col("hub.node").alias("b")))
+        edges = near if edges is None else edges.union(near)
+        roots = components(edges, tables)
+        open_rows = split(buckets).where("root != hub_root").select(*bucket, "member")
+    apart = split(buckets).where("root != hub_root").select(*bucket, F.col("member").alias("x"), F.col("root").alias("x_root"))
+    others = rooted(buckets, "member.node", "root")
+    first_shared = F.array_position(F.zip_with("x.sketches", "member.sketches", lambda x, y: x == y), True) == F.col("sketch") + 1
+    still = apart.join(others, bucket).where((F.col("x_root") != F.col("root")) & _may_match("x", "member", least_similarity) & first_shared)
+    more = verified(still.select(F.col("x.node").alias("a"), F.col("member.node").alias("b")))
     roots = components(edges.union(more), tables)
 
     named = rooted(members.join(classes.select("digest", "node"), "digest"), "node", "group_id").select("id", "group_id")
