@@ -10,11 +10,13 @@ threshold allows, makes up ``least_similarity`` of both texts' labels.
 
 Texts with the same words are one class from the start, so copies are never
 compared.  Labels that no other candidate has can't match anything: they rule out most
-classes, and most pairs, by counting alone.  In each bucket of equal sketches all
-classes are compared with the one that has fewest such labels of its own, the most
-typical of them; those left apart are compared with the next such one, and only
-what is still apart then with the rest of the bucket.  So every two similar classes
-that share a sketch end up together, without listing all pairs of a large group.
+classes, and most pairs, by counting alone.  In each bucket of equal sketches the hub is
+the class with fewest such labels of its own, the most typical of them.  Each class
+is compared with one of its hubs first, then with those it is still apart from, and
+only what is left with the rest of the bucket, where parity bits of the labels rule
+out most pairs that differ too much.  None of these bounds ever rules out a similar
+pair, so every two similar classes that share a sketch end up together, without
+listing all pairs of a large group.
 
 Texts of fewer than five words are one k-mer; all empty and null texts are one
 class.  A null ``doc_id`` comes last.  Rows that repeat a ``doc_id`` share its group.
@@ -36,6 +38,8 @@ K = 5
 N_SKETCHES = 24
 SKETCH_SIZE = 4
 NO_ID = (1 << 63) - 1
+#: 64-bit words of a text's parity bits.
+PARITY_WORDS = 16
 #: Labels hashed at once.
 BLOCK = 1 << 20
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -118,10 +122,23 @@ def _sketched(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(digests, pa.string()), lists], ["digest", "sketches"])
 
 
+def parity(marks: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of labels fall on them.
+
+    What two texts share cancels out, so they differ in at least as many labels as bits.
+    """
+    odd = np.bincount((marks % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _labelled(texts: pa.Array) -> pa.Array:
-    found = [labels(text.as_py()).view(np.int64) for text in texts]
+    """The labels of each text, and their parity bits."""
+    found = [labels(text.as_py()) for text in texts]
     ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
-    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found or [np.empty(0, np.int64)])))
+    lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)))
+    bits = np.concatenate([parity(marks) for marks in found] or [np.empty(0, np.int64)])
+    starts = pa.array(np.arange(len(found) + 1) * PARITY_WORDS, pa.int32())
+    return pa.StructArray.from_arrays([lists, pa.ListArray.from_arrays(starts, pa.array(bits))], ["labels", "parity"])
 
 
 def _similar(a: Column, b: Column, least: float) -> Column:
@@ -140,6 +157,12 @@ def _may_match(a: str, b: str, least: float) -> Column:
     return common >= F.greatest(a["n"] + b["own"], b["n"] + a["own"]) * least - 1e-6
 
 
+def _few_differ(a: str, b: str, total: Column, least: float) -> Column:
+    """Whether the parity bits of two classes with ``total`` labels allow them to be similar."""
+    differing = sum(F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(PARITY_WORDS))
+    return differing <= total * (1 - least) / (1 + least) + 1e-6
+
+
 class _Tables:
     """Tables of one run, each written once to the shared working folder."""
 
@@ -192,44 +215,53 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     in_bucket = crowded(classes.select("node", F.posexplode("sketches").alias(*bucket)))
     candidates = tables.keep(in_bucket.select(F.col("node").alias("id")).distinct())
     texts = docs.select(ids, "text").join(candidates, "id").dropDuplicates(["id"])
-    marked = tables.keep(texts.select(F.col("id").alias("node"), F.arrow_udf(_labelled, "array<long>")("text").alias("labels")))
+    labelled = F.arrow_udf(_labelled, "labels array<long>, parity array<long>")
+    marked = tables.keep(texts.select(F.col("id").alias("node"), labelled("text").alias("m")).select("node", "m.*"))
     single = marked.select("node", F.explode("labels").alias("label")).groupBy("label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = single.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     counted = marked.join(own, "node", "left").select("node", F.size("labels").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
-    likely = counted.where(F.col("own") <= F.col("n") * (1 - least_similarity) + 1e-6).join(classes.select("node", "sketches"), "node")
-    row = F.struct("own", "node", "n", "sketches").alias("member")
-    buckets = tables.keep(crowded(in_bucket.join(likely, "node")).select(*bucket, row))
+    likely = counted.where(F.col("own") <= F.col("n") * (1 - least_similarity) + 1e-6)
+    buckets = tables.keep(crowded(in_bucket.join(likely, "node")).select(*bucket, F.struct("own", "node", "n").alias("member")))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = tables.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        left, right = marked.toDF("a", "left"), marked.toDF("b", "right")
+        left, right = marked.toDF("a", "left", "left_parity"), marked.toDF("b", "right", "right_parity")
+        few = _few_differ("left_parity", "right_parity", F.size("left") + F.size("right"), least_similarity)
         near = _similar(F.col("left"), F.col("right"), least_similarity)
-        return tables.keep(pairs.join(left, "a").join(right, "b").where(near).select("a", "b"))
+        return tables.keep(pairs.join(left, "a").join(right, "b").where(few & near).select("a", "b"))
 
     def rooted(nodes: DataFrame, node: str, root: str) -> DataFrame:
         found = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
         joined = nodes.join(found, F.col(node) == F.col("_node"), "left")
         return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
-    def split(rows: DataFrame) -> DataFrame:
-        """Members with their root, and the root of the most typical member of their bucket."""
+    def apart_from_hub(rows: DataFrame) -> DataFrame:
+        """Members not yet grouped with the most typical member of their bucket."""
         placed = rooted(rows, "member.node", "root")
         hubs = placed.groupBy(bucket).agg(F.min(F.struct("member", "root")).alias("hub"))
-        return tables.keep(placed.join(hubs, bucket).select(*bucket, "member", "root", "hub.*").toDF(*bucket, "member", "root", "hub", "hub_root"))
+        both = placed.join(hubs, bucket).where(F.col("root") != F.col("hub.root"))
+        return tables.keep(both.select(*bucket, "member", "root", F.col("hub.member").alias("hub")))
+
+    def hub_pairs(rows: DataFrame) -> DataFrame:
+        likely_pairs = rows.where(_may_match("member", "hub", least_similarity))
+        return likely_pairs.select(F.col("member.node").alias("a"), F.struct("hub.own", "hub.node").alias("hub"))
 
-    edges = None
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
-    open_rows = buckets
-    for _ in range(2):
-        compared = split(open_rows).where("root != hub_root")
-        near = verified(compared.where(_may_match("member", "hub", least_similarity)).select(F.col("member.node").alias("a"), F.col("hub.node").alias("b")))
-        edges = near if edges is None else edges.union(near)
-        roots = components(edges, tables)
-        open_rows = split(buckets).where("root != hub_root").select(*bucket, "member")
-    apart = split(buckets).where("root != hub_root").select(*bucket, F.col("member").alias("x"), F.col("root").alias("x_root"))
-    others = rooted(buckets, "member.node", "root")
-    first_shared = F.array_position(F.zip_with("x.sketches", "member.sketches", lambda x, y: x == y), True) == F.col("sketch") + 1
-    still = apart.join(others, bucket).where((F.col("x_root") != F.col("root")) & _may_match("x", "member", least_similarity) & first_shared)
+    # The same few hubs lead most buckets of a large group, so one comparison each joins most of it.
+    first = hub_pairs(apart_from_hub(buckets)).groupBy("a").agg(F.min("hub").alias("hub"))
+    edges = verified(first.select("a", F.col("hub.node").alias("b")))
+    roots = components(edges, tables)
+    edges = edges.union(verified(hub_pairs(apart_from_hub(buckets)).select("a", F.col("hub.node").alias("b"))))
+    roots = components(edges, tables)
+    apart = apart_from_hub(buckets).select(*bucket, F.col("member").alias("x"), F.col("root").alias("x_root"))
+    others = rooted(buckets.join(apart.select(bucket).distinct(), bucket), "member.node", "root")
+    traits = classes.select("node", "sketches").join(marked.select("node", "parity"), "node")
+    apart = apart.join(traits.toDF("x_node", "x_sketches", "x_parity"), F.col("x.node") == F.col("x_node"))
+    others = others.join(traits, F.col("member.node") == F.col("node"))
+    first_shared = F.array_position(F.zip_with("x_sketches", "sketches", lambda x, y: x == y), True) == F.col("sketch") + 1
+    few = _few_differ("x_parity", "parity", F.col("x.n") + F.col("member.n"), least_similarity)
+    may_match = _may_match("x", "member", least_similarity) & few & first_shared
+    still = apart.join(others, bucket).where((F.col("x_root") != F.col("root")) & may_match)
     more = verified(still.select(F.col("x.node").alias("a"), F.col("member.node").alias("b")))
     roots = components(edges.union(more), tables)
 

@@ -158,6 +158,37 @@ def test_near_copies_are_grouped_and_others_left(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(6)
+    for size in (0, 3, 200, 5000):
+        common, a, b = (rng.integers(0, 1 << 63, size * n, np.uint64) for n in (4, 1, 2))
+        bits = near_copies.parity(np.concatenate([common, a])) ^ near_copies.parity(np.concatenate([b, common]))
+        differing = sum(int(word).bit_count() for word in bits.view(np.uint64))
+        assert differing <= len(a) + len(b)
+        assert size != 200 or differing > 300  # about 353 of 600 are expected to show in 1024 bits
+
+
+def test_near_copies_equal_a_brute_force_search(spark):
+    """A large group that drifts away from its origin, so that many of its members are only linked by others."""
+    rng = np.random.default_rng(7)
+    text, texts = words(rng, 120).split(), []
+    for i in range(150):
+        if i % 3 == 0:
+            text = list(text)
+            text[int(rng.integers(120))] = f"new{i}"
+        copy = list(text)
+        copy[int(rng.integers(120))] = f"own{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    root, marks = list(range(len(texts))), [near_copies.labels(text) for text in texts]
+    for i in range(len(texts)):
+        for j in range(i):
+            if near_copies.similarity(marks[i], marks[j], 0.8) >= 0.8 - 1e-9:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    assert {r["doc_id"]: r["group_id"] for r in near_copies.near_copies(docs).collect()} == dict(enumerate(root))
+
+
 def test_recurring_lines_go_from_all_but_the_first(spark, odd):
     notice = "Posted on {} by the staff of our small town library desk"
     rows = [(i, f"own line number {'abcdef'[i]} {'ghijkl'[i]}\n{notice.format(2000 + i)}\nYes", i) for i in range(6)]
