@@ -29,6 +29,8 @@ from loanlake.sources import workspace
 
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Chunks whose ids a task holds at once.
+CHUNKS_AT_ONCE = 16
 CHUNK = 1 << 15
 OVERLAP = 1 << 8
 #: A match that ends this close to a chunk's end may go on in the next one.
@@ -131,11 +133,14 @@ def _encode_long(long_texts: DataFrame, vocabulary: bytes) -> DataFrame:
                 columns = [pa.array([digest] * len(own)), pa.array(range(len(own)), pa.int32()), pa.array(own)]
                 yield pa.RecordBatch.from_arrays(columns, ["digest", "number", "chunk"])
 
-    @F.arrow_udf("ends array<int>, counts array<int>, ids array<int>")
-    def encode_chunks(chunks: pa.Array) -> pa.Array:
+    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoding(vocabulary)
-        columns = zip(*[encode_chunk(c, coder) for c in chunks.to_pylist()], strict=True)
-        return pa.StructArray.from_arrays([_id_lists(list(c)) for c in columns], ["ends", "counts", "ids"])
+        for batch in batches:
+            for at in range(0, len(batch), CHUNKS_AT_ONCE):
+                part = batch.slice(at, CHUNKS_AT_ONCE)
+                columns = zip(*[encode_chunk(c, coder) for c in part["chunk"].to_pylist()], strict=True)
+                coded = pa.StructArray.from_arrays([_id_lists(list(c)) for c in columns], ["ends", "counts", "ids"])
+                yield pa.RecordBatch.from_arrays([*part.columns, coded], [*part.schema.names, "encoded"])
 
     @F.arrow_udf("array<int>")
     def stitch_texts(parts: pa.Array) -> pa.Array:
@@ -147,7 +152,8 @@ def _encode_long(long_texts: DataFrame, vocabulary: bytes) -> DataFrame:
         .mapInArrow(chunks_of, "digest string, number int, chunk string")
         .repartition("digest", "number")
     )
-    parts = chunks.withColumn("encoded", encode_chunks("chunk"))
+    coded = "encoded struct<ends: array<int>, counts: array<int>, ids: array<int>>"
+    parts = chunks.mapInArrow(encode_chunks, f"digest string, number int, chunk string, {coded}")
     in_order = F.array_sort(F.collect_list(F.struct("number", "chunk", "encoded")))
     return parts.groupBy("digest").agg(in_order.alias("parts")).select("digest", stitch_texts("parts").alias("ids"))
 
