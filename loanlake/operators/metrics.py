@@ -566,3 +566,75 @@ def net_loss_by_vintage(silver: DataFrame) -> DataFrame:
         net.cast("double").alias("net_loss"),
         ratio(net, F.col("funded")).alias("net_loss_rate"),
     )
+
+
+def loss_given_default_by_grade(silver: DataFrame, later: DataFrame) -> DataFrame:
+    """Net loss over exposure of charged-off loans, per grade and issue year.
+
+    ``recovering_loans`` counts rows whose loan has higher recoveries in ``later``, the
+    next delivery, which is folded to one row per loan before the join.
+    """
+    latest = later.groupBy("id").agg(F.max("recoveries").alias("later_recoveries"))
+    agg = (
+        silver.where(is_charged_off())
+        .join(latest, "id", "left")
+        .groupBy("grade", F.year("issue_d_parsed").alias("issue_year"))
+        .agg(
+            F.count(F.lit(1)).alias("charged_off_loans"),
+            F.sum(money("funded_amnt") - money("total_rec_prncp")).alias("exposure"),
+            money_sum("recoveries").alias("recoveries"),
+            F.count_if(F.col("later_recoveries") > F.col("recoveries")).alias("recovering_loans"),
+        )
+    )
+    net = F.col("exposure") - F.col("recoveries")
+    return agg.select(
+        "grade",
+        F.col("issue_year").cast("int").alias("issue_year"),
+        "charged_off_loans",
+        F.col("exposure").cast("double").alias("exposure"),
+        F.col("recoveries").cast("double").alias("recoveries"),
+        net.cast("double").alias("net_loss"),
+        ratio(net, "exposure").alias("loss_given_default"),
+        "recovering_loans",
+    )
+
+
+def _last_states(silver: DataFrame) -> DataFrame:
+    """One ``state`` per loan: its row of the latest payment month, ties to the larger amounts."""
+    buckets = sorted({*schema.BUCKET_OF_STATUS.values(), schema.UNKNOWN_BUCKET}, reverse=True)
+    last_by_name = F.array_position(F.array(*[F.lit(b) for b in buckets]), F.col("delinquency_bucket"))
+    state = F.struct(
+        "last_pymnt_d_parsed", "total_pymnt", "out_prncp", "installment", last_by_name.alias("tie"), "delinquency_bucket"
+    )
+    return silver.groupBy("id").agg(F.max(state).alias("state"))
+
+
+def collection_efficiency(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Cash collected between two deliveries against installments due, per earlier bucket.
+
+    ``paid_on_due`` counts at most the installment of each loan, so that prepayments do
+    not hide missed installments.
+    """
+    opened = _last_states(previous).select("id", "state.*").where(is_open())
+    later = _last_states(current).select("id", F.col("state.total_pymnt").alias("later_pymnt"))
+    due = F.col("due")
+    paid = F.col("paid")
+    pairs = opened.join(later, "id").select(
+        F.col("delinquency_bucket").alias("from_bucket"),
+        money("installment").alias("due"),
+        (money("later_pymnt") - money("total_pymnt")).alias("paid"),
+    )
+    measured = due.isNotNull() & paid.isNotNull()
+    on_due = F.least(F.greatest(paid, F.lit(0)), due)
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(measured, amount)), F.lit(0))
+
+    agg = pairs.groupBy("from_bucket").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(measured).alias("measured_loans"),
+        total(due).cast("double").alias("amount_due"),
+        total(paid).cast("double").alias("amount_paid"),
+        total(on_due).cast("double").alias("paid_on_due"),
+    )
+    return agg.withColumn("collection_rate", ratio("paid_on_due", "amount_due"))

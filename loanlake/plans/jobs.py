@@ -417,3 +417,13 @@ def exposure_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def net_loss_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.net_loss_by_vintage(silver_of(spark, data_dir))
+
+
+def loss_given_default_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss given default of the extract; the delta tells which loans still recover."""
+    return metrics.loss_given_default_by_grade(silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA))
+
+
+def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash collected between the extract and the delta against installments due."""
+    return metrics.collection_efficiency(silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA))

@@ -162,3 +162,21 @@ def test_roll_rates_with_a_hot_id(spark):
     assert got[("current", "current")] == (2000, 200000.0)
     assert got[("current", "late_early")] == (2, 30.0)
     assert got[("current", "paid_off")] == (2, 30.0)
+
+
+def test_loss_given_default_counts_recovering_rows_once(spark):
+    earlier = [loan("1", "Charged Off"), loan("1", "Charged Off"), loan("2", "Charged Off", recoveries=None), loan("3")]
+    later = [loan("1", "Charged Off", recoveries="11.00"), loan("1", "Charged Off", recoveries="12.00"), loan("2", "Charged Off")]
+    got = metrics.loss_given_default_by_grade(silver(spark, earlier), silver(spark, later)).collect()
+    assert [tuple(r) for r in got] == [("A", 2018, 3, 1800.0, 20.0, 1780.0, 1780 / 1800, 2)]
+
+
+def test_collection_efficiency_caps_payments_at_the_installment(spark):
+    def paid(i, total, **extra):
+        return loan(i, total_pymnt=total, **{"installment": "50.00"} | extra)
+
+    earlier = [paid("1", "100"), paid("2", "100"), paid("3", "100"), paid("4", None), paid("5", "100"),
+               paid("1", "900", paid="May-2018")]  # an older copy does not count
+    later = [paid("1", "400"), paid("2", "120"), paid("3", "90"), paid("4", "10")]
+    got = metrics.collection_efficiency(silver(spark, earlier), silver(spark, later)).collect()
+    assert [tuple(r) for r in got] == [("current", 4, 3, 150.0, 310.0, 70.0, 70 / 150)]
