@@ -23,6 +23,8 @@ from loanlake.sources import workspace
 WORD = r"[^\x20\x09-\x0D]+"
 DRAW_BITS = 63
 CELL_BITS = 12
+#: Join keys that the documents of one source are spread over.
+SOURCE_PARTS = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -147,9 +149,12 @@ def planned_mix(
         .when(F.col("draw") == F.col("cut"), F.expr("size * part div tied"))
         .otherwise(0)
     )
+    # Rows meet their source's plan under one of many keys, so that a source holding most rows is no single task.
+    spread = plan.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
+    part_of_source = (F.col("draw") % SOURCE_PARTS).cast("int")
     return (
         _measured(docs, seed)
-        .join(plan, F.col("source").eqNullSafe(F.col("of")))
+        .join(spread, F.col("source").eqNullSafe(F.col("of")) & (part_of_source == F.col("of_part")))
         .select("row", "size", "source_size", "target", (F.col("size") * F.col("whole") + extra).cast("long").alias("taken"))
     )
 
