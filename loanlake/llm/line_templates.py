@@ -6,9 +6,10 @@ other; besides, any one of those parts may vary, so dates, counters, names or
 titles do not keep boilerplate apart.  Lines that agree in all else share a
 template.  A short line (below ``HOLE_FROM`` words) has no part to spare.
 
-A template recurs if at least two documents have it, and enough of them for its
-length: words times documents must reach ``least_evidence``, since a few words can
-agree by chance.  Lines of one word never count.  The document with the
+A line that recurs word for word in two documents is dropped, however short.  A
+template that joins different lines needs enough documents for its length besides:
+words times documents must reach ``least_evidence``, since a few words can
+agree by chance.  Blank lines part paragraphs and always stay.  The document with the
 smallest ``doc_id`` keeps its lines (a null id comes last); from all others they
 are dropped.  A text left without lines is empty; null texts stay null.  Rows
 that repeat a ``doc_id`` are one document.
@@ -17,6 +18,7 @@ that repeat a ``doc_id`` are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -28,50 +30,55 @@ from loanlake.sources import workspace
 LEADING = 3
 SEGMENTS = 5
 HOLE_FROM = LEADING + SEGMENTS
-LEAST_WORDS = 2
 FIELD = "<*>"
 NO_ID = (1 << 63) - 1
 
 
-def templates(line: str) -> tuple[int, list[int]]:
-    """A line's number of words and the hashes of all templates it fits."""
+def templates(line: str, least_evidence: int) -> dict[int, int]:
+    """The hashes of all templates a line fits, each with the evidence that one document gives.
+
+    The line word for word is a template too, for which any two documents are enough.  It
+    is left out where the line is so long that they are enough for its other templates.
+    """
     words = line.split()
     n = len(words)
-    if n < LEAST_WORDS:
-        return n, []
-    if not line.isalpha() and any(map(str.isdigit, line)):
+    if not n:
+        return {}
+    exact = {xxhash.xxh3_64_intdigest(" ".join(words), 1) >> 1: least_evidence}
+    has_field = any(map(str.isdigit, line))
+    if has_field:
         words = [FIELD if any(map(str.isdigit, w)) else w for w in words]
     if n < HOLE_FROM:
-        return n, [xxhash.xxh3_64_intdigest(" ".join(words)) >> 1]
+        return exact | {xxhash.xxh3_64_intdigest(" ".join(words)) >> 1: n} if has_field else exact
     cuts = [LEADING + (n - LEADING) * i // SEGMENTS for i in range(SEGMENTS + 1)]
     parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
     lead = f"{n} {' '.join(words[:LEADING])}"
     hashes = [xxhash.xxh3_64_hexdigest(p) for p in parts]
-    return n, [
-        xxhash.xxh3_64_intdigest(" ".join([lead, *hashes[:i], FIELD, *hashes[i + 1 :]])) >> 1 for i in range(SEGMENTS)
-    ]
+    fits = {
+        xxhash.xxh3_64_intdigest(" ".join([lead, *hashes[:i], FIELD, *hashes[i + 1 :]])) >> 1: n for i in range(SEGMENTS)
+    }
+    return fits if 2 * n >= least_evidence else exact | fits
 
 
-def _templates_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct templates with their number of words."""
+def _templates_of(batches: Iterator[pa.RecordBatch], least_evidence: int) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct templates with the evidence it gives for them."""
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
             found: dict[int, int] = {}
-            for line in (text.as_py() or "").split("\n"):
-                n, fits = templates(line)
-                found.update(dict.fromkeys(fits, n))
+            for line in set((text.as_py() or "").split("\n")):
+                found.update(templates(line, least_evidence))
             if found:
                 columns = [pa.array([doc_id] * len(found), pa.int64()), pa.array(found, pa.int64()), pa.array(found.values(), pa.int32())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "template", "n_words"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "template", "evidence"])
 
 
-def _without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, dropped: pa.Array, least_evidence: int) -> pa.Array:
     """Texts without the lines that fit a dropped template, and how many those were."""
     kept, counts = [], []
     for text, own in zip(texts, dropped, strict=True):
         text, drop = text.as_py(), set(own.as_py() or ())
         lines = text.split("\n") if text else []
-        rest = [x for x in lines if drop.isdisjoint(templates(x)[1])] if drop else lines
+        rest = [x for x in lines if drop.isdisjoint(templates(x, least_evidence))] if drop else lines
         kept.append("\n".join(rest) if drop else text)
         counts.append(len(lines) - len(rest))
     return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(counts, pa.int32())], ["text", "n_dropped"])
@@ -82,12 +89,13 @@ def recurring_lines(docs: DataFrame, least_evidence: int = 24) -> DataFrame:
     spark = docs.sparkSession
     folder = workspace.new_folder(spark, "line-templates")
     ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id")
-    docs.select(ids, "text").mapInArrow(_templates_of, "doc_id long, template long, n_words int").write.parquet(folder)
+    templates_of = partial(_templates_of, least_evidence=least_evidence)
+    docs.select(ids, "text").mapInArrow(templates_of, "doc_id long, template long, evidence int").write.parquet(folder)
     seen = spark.read.parquet(folder)
     recurring = (
         seen.groupBy("template")
-        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("n_words").alias("n_words"))
-        .where((F.col("first") < F.col("last")) & (F.col("n") * F.col("n_words") >= least_evidence))
+        .agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max("evidence").alias("evidence"))
+        .where((F.col("first") < F.col("last")) & (F.col("n") * F.col("evidence") >= least_evidence))
         .select("template", "first")
     )
     return (
@@ -105,7 +113,11 @@ def without_recurring_lines(docs: DataFrame, least_evidence: int = 24) -> DataFr
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
     )
-    without = F.arrow_udf(_without, "text string, n_dropped int")
+
+    @F.arrow_udf("text string, n_dropped int")
+    def without(texts: pa.Array, dropped: pa.Array) -> pa.Array:
+        return _without(texts, dropped, least_evidence)
+
     cleaned = rows.join(drops, "id", "left").select("row", without("row.text", "dropped").alias("cleaned"))
     return cleaned.select("row", "cleaned.text", "cleaned.n_dropped")
 

@@ -195,11 +195,19 @@ def test_recurring_lines_go_from_all_but_the_first(spark, odd):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
     got = {r["doc_id"]: r for r in line_templates.deduplicated_lines(docs).collect()}
     assert got[0]["text"] == rows[0][1]
-    assert all(got[i]["text"] == rows[i][1].replace("\n" + notice.format(2000 + i), "") for i in range(1, 6))
+    assert all(got[i]["text"] == rows[i][1].split("\n")[0] for i in range(1, 6))
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
     assert line_templates.deduplicated_lines(odd).count() == len(ODD_TEXTS)
 
 
+def test_lines_that_recur_word_for_word_go_however_short(spark):
+    lines = ["Menu", "這一行沒有空格", "Back to top", "eleven words that only two of all these documents have here"]
+    rows = [(i, "\n\n".join([f"own {'abc'[i]}", *lines[: 4 - i]])) for i in range(3)]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in got.select("row.doc_id", "text", "n_dropped").collect()}
+    assert texts == {0: (rows[0][1], 0), 1: ("own b\n\n\n", 3), 2: ("own c\n\n", 2)}
+
+
 def test_languages_of_held_out_texts(spark, odd):
     rng = np.random.default_rng(4)
     syllables = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ein"], "cc": ["ció", "que", "ra"]}
