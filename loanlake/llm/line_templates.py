@@ -4,7 +4,9 @@ A line's path in the tree is its number of words, its first words and the rest o
 ``SEGMENTS`` parts.  Words with a digit are variable fields and match each
 other; besides, any one of those parts may vary, so dates, counters, names or
 titles do not keep boilerplate apart.  Lines that agree in all else share a
-template.  A short line (below ``HOLE_FROM`` words) has no part to spare.
+template.  A short line (below ``HOLE_FROM`` words) has no part to spare.  The words that
+are neither a field nor in the part that varies must be most of the line; rows of a
+table, made of numbers for the most part, are therefore only compared word for word.
 
 A line that recurs word for word in two documents is dropped, however short.  A
 template that joins different lines needs enough documents for its length besides:
@@ -45,19 +47,24 @@ def templates(line: str, least_evidence: int) -> dict[int, int]:
     if not n:
         return {}
     exact = {xxhash.xxh3_64_intdigest(" ".join(words), 1) >> 1: least_evidence}
-    has_field = any(map(str.isdigit, line))
-    if has_field:
-        words = [FIELD if any(map(str.isdigit, w)) else w for w in words]
+    fields = [False] * n
+    if any(map(str.isdigit, line)):
+        fields = [any(map(str.isdigit, w)) for w in words]
+        words = [FIELD if field else w for w, field in zip(words, fields, strict=True)]
+    n_fixed = n - sum(fields)
     if n < HOLE_FROM:
-        return exact | {xxhash.xxh3_64_intdigest(" ".join(words)) >> 1: n} if has_field else exact
+        joins_others = n_fixed < n < 2 * n_fixed
+        return exact | {xxhash.xxh3_64_intdigest(" ".join(words)) >> 1: n} if joins_others else exact
     cuts = [LEADING + (n - LEADING) * i // SEGMENTS for i in range(SEGMENTS + 1)]
-    parts = [" ".join(words[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+    spans = list(zip(cuts, cuts[1:], strict=False))
     lead = f"{n} {' '.join(words[:LEADING])}"
-    hashes = [xxhash.xxh3_64_hexdigest(p) for p in parts]
+    hashes = [xxhash.xxh3_64_hexdigest(" ".join(words[a:b])) for a, b in spans]
     fits = {
-        xxhash.xxh3_64_intdigest(" ".join([lead, *hashes[:i], FIELD, *hashes[i + 1 :]])) >> 1: n for i in range(SEGMENTS)
+        xxhash.xxh3_64_intdigest(" ".join([lead, *hashes[:i], FIELD, *hashes[i + 1 :]])) >> 1: n
+        for i, (a, b) in enumerate(spans)
+        if 2 * (n_fixed - fields[a:b].count(False)) > n
     }
-    return fits if 2 * n >= least_evidence else exact | fits
+    return fits if fits and 2 * n >= least_evidence else exact | fits
 
 
 def _templates_of(batches: Iterator[pa.RecordBatch], least_evidence: int) -> Iterator[pa.RecordBatch]:

@@ -208,6 +208,13 @@ def test_lines_that_recur_word_for_word_go_however_short(spark):
     assert texts == {0: (rows[0][1], 0), 1: ("own b\n\n\n", 3), 2: ("own c\n\n", 2)}
 
 
+def test_different_rows_of_numbers_stay(spark):
+    rows = [(i, "\n".join([" ".join(str(i * 100 + c) for c in range(n)) for n in (3, 12, 30)] + ["7 8 9", f"Total {i} {i + 1}"])) for i in range(30)]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r["doc_id"]: r["text"] for r in got.select("row.doc_id", "text").collect()}
+    assert texts == {i: text if i == 0 else text.replace("\n7 8 9", "") for i, text in rows}
+
+
 def test_languages_of_held_out_texts(spark, odd):
     rng = np.random.default_rng(4)
     syllables = {"aa": ["the", "ing", "wh"], "bb": ["sch", "ung", "ein"], "cc": ["ció", "que", "ra"]}
