@@ -19,7 +19,9 @@ pair, so every two similar classes that share a sketch end up together, without
 listing all pairs of a large group.
 
 Texts of fewer than five words are one k-mer; all empty and null texts are one
-class.  A null ``doc_id`` comes last.  Rows that repeat a ``doc_id`` share its group.
+class.  Rows are told apart by their text, not by ``doc_id``, which may be null or
+repeated: each row is in the group of its own text, and one row of each group stays,
+that with the smallest ``doc_id`` (a null comes last).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from bisect import bisect_left
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlake.sources import workspace
@@ -195,16 +197,23 @@ def components(edges: DataFrame, tables: _Tables) -> DataFrame:
             return roots
 
 
-def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
-    """The group of every document: ``doc_id``, ``group_id``, ``group_size``, ``kept``.
+def _identity() -> list[Column]:
+    """``id`` and ``key``, a digest of the text: rows that agree in both are interchangeable."""
+    key = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), key.alias("key")]
 
-    A group is named by its smallest ``doc_id``, which is the one that stays.
-    """
+
+def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
+    """For every row its ``id`` and ``key``, the ``root`` that names its group, and the group's ``size`` and ``first`` row."""
     tables = _Tables(docs)
-    ids = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id")
     sketched = F.arrow_udf(_sketched, "digest string, sketches array<long>")
-    members = tables.keep(docs.select(ids, sketched("text").alias("s")).select("id", "s.digest", "s.sketches"))
-    classes = tables.keep(members.groupBy("digest").agg(F.min("id").alias("node"), F.first("sketches").alias("sketches")))
+    numbered = docs.select(*_identity(), F.monotonically_increasing_id().alias("row"), sketched("text").alias("s"))
+    members = tables.keep(numbered.select("id", "key", "row", "s.digest", "s.sketches"))
+    # A class is named by the number of one of its rows, which no other class can have.
+    one = F.min(F.struct("row", "id", "key")).alias("one")
+    classes = tables.keep(
+        members.groupBy("digest").agg(one, F.first("sketches").alias("sketches")).select("digest", F.col("one.row").alias("node"), "one.id", "one.key", "sketches")
+    )
     bucket = ["sketch", "value"]
 
     def crowded(rows: DataFrame) -> DataFrame:
@@ -213,10 +222,10 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
         return rows.join(many.select(bucket), bucket)
 
     in_bucket = crowded(classes.select("node", F.posexplode("sketches").alias(*bucket)))
-    candidates = tables.keep(in_bucket.select(F.col("node").alias("id")).distinct())
-    texts = docs.select(ids, "text").join(candidates, "id").dropDuplicates(["id"])
+    candidates = tables.keep(classes.select("node", "id", "key").join(in_bucket.select("node").distinct(), "node"))
+    texts = docs.select(*_identity(), "text").join(candidates, ["id", "key"]).dropDuplicates(["id", "key"])
     labelled = F.arrow_udf(_labelled, "labels array<long>, parity array<long>")
-    marked = tables.keep(texts.select(F.col("id").alias("node"), labelled("text").alias("m")).select("node", "m.*"))
+    marked = tables.keep(texts.select("node", labelled("text").alias("m")).select("node", "m.*"))
     single = marked.select("node", F.explode("labels").alias("label")).groupBy("label").agg(F.count("*").alias("n"), F.min("node").alias("node"))
     own = single.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     counted = marked.join(own, "node", "left").select("node", F.size("labels").alias("n"), F.coalesce("own", F.lit(0)).alias("own"))
@@ -265,14 +274,27 @@ def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
     more = verified(still.select(F.col("x.node").alias("a"), F.col("member.node").alias("b")))
     roots = components(edges.union(more), tables)
 
-    named = rooted(members.join(classes.select("digest", "node"), "digest"), "node", "group_id").select("id", "group_id")
-    sizes = named.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    real = [F.when(F.col(c) != NO_ID, F.col(c)).alias(n) for c, n in (("id", "doc_id"), ("group_id", "group_id"))]
-    return named.join(sizes, "group_id").select(*real, "group_size", (F.col("id") == F.col("group_id")).alias("kept"))
+    named = rooted(members.select("id", "key", "row", "digest").join(classes.select("digest", "node"), "digest"), "node", "root")
+    groups = named.groupBy("root").agg(F.count("*").alias("size"), F.min(F.struct("id", "key", "row")).alias("first"))
+    return named.select("id", "key", "row", "root").join(groups, "root")
+
+
+def near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
+    """The group of every row: ``doc_id``, ``group_id``, ``group_size``, ``kept``.
+
+    ``group_id`` is the smallest ``doc_id`` of the group, that of the one row that stays.
+    Groups can only share it where different texts share a ``doc_id`` or have none.
+    """
+    real = [F.when(F.col(c) != NO_ID, F.col(c)).alias(n) for c, n in (("id", "doc_id"), ("first.id", "group_id"))]
+    kept = F.col("row") == F.col("first.row")
+    return _grouped(docs, least_similarity).select(*real, F.col("size").alias("group_size"), kept.alias("kept"))
 
 
 def without_near_copies(docs: DataFrame, least_similarity: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that stay: one document of each group, unchanged."""
-    groups = near_copies(docs.select("doc_id", "text"), least_similarity)
-    gone = groups.where("not kept").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("gone"))
-    return docs.join(gone, F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)) == F.col("gone"), "left_anti")
+    """The rows of ``docs`` that stay: one of each group, unchanged."""
+    grouped = _grouped(docs.select("doc_id", "text"), least_similarity)
+    stay = grouped.where(F.col("row") == F.col("first.row")).select("id", "key")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    same = Window.partitionBy("id", "key").orderBy("id")
+    single = docs.select(*_identity(), row).withColumn("nth", F.row_number().over(same)).where("nth = 1")
+    return single.join(stay, ["id", "key"], "left_semi").select("row.*")

@@ -158,6 +158,20 @@ def test_near_copies_are_grouped_and_others_left(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = np.random.default_rng(8)
+    a, b, c, d, e = (words(rng, 60) for _ in range(5))
+    rows = [(1, a), (None, a), (None, b), (None, b), (None, c), (5, d), (5, e), (5, e), (6, e + " more"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("x"))
+    stay = near_copies.without_near_copies(docs)
+    assert stay.columns == docs.columns
+    got = [(r["doc_id"], r["text"] or "") for r in stay.collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (None, b), (None, c), (5, d), (5, e), (None, "")], key=str)
+    groups = near_copies.near_copies(docs).collect()
+    assert len(groups) == len(rows) and sum(r["kept"] for r in groups) == 6
+    assert {(r["group_id"], r["group_size"]) for r in groups if r["doc_id"] == 6} == {(5, 3)}
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(6)
     for size in (0, 3, 200, 5000):
