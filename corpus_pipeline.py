@@ -33,7 +33,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights."""
-    return source_mix.mixed_documents(docs)
+    return source_mix.mixed_documents(docs, whole_documents=True)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ more than ``max_epochs`` passes over its words; what a capped source cannot
 take is shared again among the others by weight.  A source's target is then
 met with whole repetitions of all its documents plus one fractional
 repetition: documents in a seeded random order until the words suffice, the
-last one only in part.
+last one only in part.  With ``whole_documents`` no text is cut: the last one is taken
+whole or not at all, whichever comes closer to the target.
 
 Sizes are words: runs of anything but space, tab, newline, vertical tab, form
 feed and carriage return.  A null or blank text has size 0 and is never taken.
@@ -70,9 +71,9 @@ def source_targets(
     )
 
 
-def _measured(docs: DataFrame, seed: int) -> DataFrame:
+def _measured(docs: DataFrame, seed: int, drawn_by: tuple[str, ...]) -> DataFrame:
     """Rows packed beside their source, size and seeded draw, so that no input column can clash."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - DRAW_BITS)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *drawn_by), 64 - DRAW_BITS)
     return docs.select(
         F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
         F.col("source").cast("string").alias("source"),
@@ -128,6 +129,7 @@ def planned_mix(
     share: float = 1.5,
     max_epochs: float = 2.0,
     seed: int = 17,
+    whole_documents: bool = False,
 ) -> DataFrame:
     """How many words the mix takes from each document.
 
@@ -137,23 +139,29 @@ def planned_mix(
     A source's ``taken`` sum to its rounded target; rows that share the draw at
     the cut split the last words, so that sum can then fall short by their
     number.  The same rows and seed give the same mix.
+
+    With ``whole_documents``, ``taken`` is a multiple of ``size`` and the sum is only near
+    the target.  The text then takes part in the draw, so that documents without an id of
+    their own are drawn one by one; only rows equal in id and text are taken together.
     """
     spark = docs.sparkSession
     folder = workspace.new_folder(spark, "source-mix")
-    _measured(docs, seed).select("source", "size", "draw").write.parquet(folder)
+    drawn_by = ("doc_id", "text") if whole_documents else ("doc_id",)
+    _measured(docs, seed, drawn_by).select("source", "size", "draw").write.parquet(folder)
     sizes = spark.read.parquet(folder)
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = _cut_points(sizes, source_targets(sources, weights, share, max_epochs))
+    at_cut = "if(2 * part >= tied, size, 0)" if whole_documents else "size * part div tied"
     extra = (
         F.when(F.col("draw") < F.col("cut"), F.col("size"))
-        .when(F.col("draw") == F.col("cut"), F.expr("size * part div tied"))
+        .when(F.col("draw") == F.col("cut"), F.expr(at_cut))
         .otherwise(0)
     )
     # Rows meet their source's plan under one of many keys, so that a source holding most rows is no single task.
     spread = plan.withColumn("of_part", F.explode(F.sequence(F.lit(0), F.lit(SOURCE_PARTS - 1))))
     part_of_source = (F.col("draw") % SOURCE_PARTS).cast("int")
     return (
-        _measured(docs, seed)
+        _measured(docs, seed, drawn_by)
         .join(spread, F.col("source").eqNullSafe(F.col("of")) & (part_of_source == F.col("of_part")))
         .select("row", "size", "source_size", "target", (F.col("size") * F.col("whole") + extra).cast("long").alias("taken"))
     )
@@ -164,6 +172,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     The document at a source's cut comes once with only its first words, up to
     the end of the last word taken; where the table has ``n_chars``, it follows.
+    With ``whole_documents=True`` every text is whole.
     """
     planned = planned_mix(docs, **options).where("taken > 0")
     copies = F.expr(

@@ -127,6 +127,17 @@ def test_mix_meets_its_targets(spark, odd):
     assert source_mix.planned_mix(odd.limit(0)).count() == 0
 
 
+def test_mix_of_whole_documents_cuts_no_text(spark):
+    rng = np.random.default_rng(9)
+    rows = [(None if i % 2 else i, words(rng, int(rng.integers(5, 40))), "abc"[i % 3]) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = source_mix.mixed_documents(docs, whole_documents=True).toPandas()
+    assert set(mixed["text"]) <= {text for _, text, _ in rows}
+    targets = {r["source"]: r["target"] for r in source_mix.planned_mix(docs).select("row.source", "target").distinct().collect()}
+    taken = mixed["text"].str.split().str.len().groupby(mixed["source"]).sum()
+    assert all(abs(taken[source] - target) <= 20.5 for source, target in targets.items())
+
+
 def test_top_matches_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = [np.round(rng.normal(size=7) * (1 + i % 5), 2).tolist() for i in range(900)]
