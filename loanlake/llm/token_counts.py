@@ -1,4 +1,4 @@
-"""Count tokens once, at every prefix of a text.
+"""Count tokens once, up to the end of every word of a text.
 
 Tokens of the word-level vocabulary never cross blanks, so the count of a prefix
 that ends with a word follows from the one before it: add the cost of the next
@@ -9,7 +9,8 @@ of words are remembered per Python process, so only new words are encoded.
 Counts are those of the ``tokenizers`` library for the whole text: no tokens are
 added, and the strings of special tokens inside a text count as those tokens.
 Words end at a space, tab, newline, vertical tab, form feed or carriage return.
-Null, empty and blank texts have an empty table and 0 tokens.
+A text is only ever cut after a word, so one whose first word exceeds a budget is cut to
+nothing.  Null, empty and blank texts have an empty table and 0 tokens.
 """
 
 from __future__ import annotations
