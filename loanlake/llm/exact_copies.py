@@ -1,4 +1,4 @@
-"""Find documents with equal texts through an extendible-hash index on shared files.
+"""Find documents with equal texts through an index on shared files.
 
 Texts are equal when they match after every space, tab, newline, vertical tab,
 form feed and carriage return is deleted.  The first bits of a text's hash
@@ -8,7 +8,8 @@ bit, down to ``DIRECTORY_BITS``.  Index entries are built per bucket and hash by
 comparing the texts' bytes, so texts that only share a hash stay separate links
 of one chain.  Copies fold together before they are shuffled, however many there
 are.  The index is written in ranges of buckets, one range per task, and every
-document then looks itself up in it by hash and digest.
+document then looks itself up in it by hash and digest.  The directory only sets the
+order of the entries; it has no part in finding copies.
 
 A null text counts as empty.  Of equal texts the longest original (in code
 points) stays, then the smallest ``doc_id``; a null ``doc_id`` loses to any
