@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlake.llm import (
     byte_bpe,
+    importance_draw,
     language_id,
     line_quality,
     line_templates,
@@ -16,15 +17,25 @@ from loanlake.llm import (
     source_mix,
     token_counts,
     top_inner_products,
+    url_filter,
 )
 from loanlake.llm import exact_copies as exact
 from loanlake.llm import near_copies as near
+from loanlake.llm import source_divergence as divergence
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 #: The score from which a document counts as good.
 GOOD_FROM = 0.3
+#: Sites and paths that are decided without looking at the URL's characters.
+URL_RULES = [
+    ("org", "/", url_filter.ALLOW),
+    ("example.org", "/es/", url_filter.BLOCK),
+    ("example.org", "/en/1", url_filter.BLOCK),
+    ("com", "/fr/", url_filter.ALLOW),
+    ("com", "/de/", url_filter.BLOCK),
+]
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +136,21 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark's texts."""
+    target = spark.read.parquet(f"{data_dir}/benchmark.parquet").select("text")
+    return importance_draw.importance_draw(_documents(spark, data_dir).select("doc_id", "text"), target)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by the learned filter."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
+    model = url_filter.learn_filter(url_filter.labelled_urls(spark))
+    return url_filter.judged(pages, URL_RULES, model).select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the documents' sources diverge in vocabulary, and in which terms."""
+    return divergence.source_divergence(_documents(spark, data_dir).select("text", "lang", "source"))
