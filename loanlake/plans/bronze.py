@@ -57,8 +57,7 @@ def _report(obs: Observation) -> IngestReport:
 
 
 def _replace(rows: DataFrame, path: str) -> None:
-    tables.check_replaceable(rows.sparkSession, path, schema.PARTITION_COLUMN)
-    rows.write.mode("overwrite").partitionBy(schema.PARTITION_COLUMN, "_batch_id").parquet(path)
+    tables.replace_partitioned(rows, path, (schema.PARTITION_COLUMN, "_batch_id"))
 
 
 def ingest_raw(

@@ -23,7 +23,7 @@ from loanlake.plans import bronze as bronze_job
 from loanlake.plans import refresh
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
-from loanlake.sources import tables
+from loanlake.sources import tables, versions
 from loanlake.sources.delivery import read_delivery
 from loanlake.sources.workspace import new_folder
 
@@ -207,7 +207,7 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver of the extract, merged with silver of the delta by loan id."""
     root = new_folder(spark, "silver-versions")
-    tables.write_version(tables.balanced(silver_of(spark, data_dir, EXTRACT)), root)
+    versions.write(tables.balanced(silver_of(spark, data_dir, EXTRACT)), root)
     refresh.upsert(spark, root, silver_of(spark, data_dir, DELTA))
     return tables.read_silver(spark, root)
 

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from loanlake import schema
 from loanlake.operators import ingest
 from loanlake.plans import bronze as bronze_job
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
-from loanlake.sources import tables, workspace
+from loanlake.sources import tables, versions, workspace
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ class UpsertReport:
     rows_updated: int
     rows_inserted: int
     rows_unchanged: int
-    version: str
+    version: int
 
 
 class ConflictingBatch(ValueError):
@@ -78,57 +79,42 @@ def upsert(
     batch: DataFrame,
     key: str = "id",
     fmt: str = "parquet",
+    batch_id: str | None = None,
 ) -> UpsertReport:
     """Merge ``batch`` into a versioned silver table by ``key``.
 
     Incoming rows replace every target row with the same key and new keys
     are added; exact repeats in the batch count once, and two different
-    rows for one key fail the job before anything is written.  The merge
-    is written to a new version folder and then published, so readers never
-    see a partial merge and the folder the plan reads is never overwritten.
-    Reapplying a batch changes nothing.  The batch is deduplicated once, into
-    the working folder.
-
-    Both joins are keyed on the batch's distinct keys.  Adaptive execution
-    broadcasts that side only when its measured shuffle output is below
-    the session's broadcast threshold, and splits skewed target keys.
+    rows for one key fail the job before anything is written.  Only the years that
+    the batch touches are written, those that its loans leave included; the new version
+    shares all others with the one before.  Readers never see a partial merge and the
+    folders the plan reads are never overwritten.  Reapplying a batch changes nothing.
+
+    The batch is deduplicated once, into the working folder.  Years are found by
+    reading only keys and years of the target.  Adaptive execution broadcasts the batch's
+    keys only when their measured shuffle output is below the session's broadcast
+    threshold, and splits skewed target keys.
     """
     staged = workspace.new_folder(spark, "batch")
     batch.distinct().write.parquet(staged)
     incoming = spark.read.parquet(staged)
     if conflicting_ids(incoming, key).limit(1).count() > 0:
         raise ConflictingBatch(f"batch holds different rows for one {key}")
-    previous = tables.current_version(spark, table_root)
+    previous = versions.latest(spark, table_root)
     if previous is None and tables.holds_data(spark, table_root):
         raise ValueError(f"{table_root} holds data but no published version; build it with a refresh first")
-    obs = Observation("upsert")
     if previous is None:
-        merged = tables.balanced(incoming).observe(
-            obs,
-            F.lit(0).cast("bigint").alias("unchanged"),
-            F.lit(0).cast("bigint").alias("updated"),
-            F.count(F.lit(1)).alias("inserted"),
-        )
-    else:
-        target = tables.read_silver(spark, table_root, fmt=fmt)
-        batch_keys = incoming.select(key).distinct()
-        kept = target.join(batch_keys, key, "left_anti").withColumn("__origin", F.lit(0))
-        target_keys = target.select(key).distinct().withColumn("__known", F.lit(True))
-        flagged = incoming.join(target_keys, key, "left").withColumn(
-            "__origin", F.when(F.col("__known"), F.lit(1)).otherwise(F.lit(2))
-        )
-        merged = (
-            tables.balanced(kept.unionByName(flagged.select(*kept.columns)))
-            .observe(
-                obs,
-                F.count_if(F.col("__origin") == 0).alias("unchanged"),
-                F.count_if(F.col("__origin") == 1).alias("updated"),
-                F.count_if(F.col("__origin") == 2).alias("inserted"),
-            )
-            .drop("__origin")
-        )
-    version = tables.write_version(merged, table_root, fmt=fmt)
-    got = obs.get
-    report = UpsertReport(int(got["updated"]), int(got["inserted"]), int(got["unchanged"]), version)
+        version = versions.write(tables.balanced(incoming), table_root, batch_id=batch_id, fmt=fmt)
+        return UpsertReport(0, incoming.count(), 0, version.number)
+    year = schema.PARTITION_COLUMN
+    target = versions.read(spark, table_root, previous, schema.SILVER_SCHEMA, fmt)
+    replaced = target.select(key, year).join(incoming.select(key), key, "left_semi").groupBy(year).count().collect()
+    touched = {r[year] for r in replaced} | {r[year] for r in incoming.select(year).distinct().collect()}
+    updated = incoming.join(target.select(key), key, "left_semi").count()
+    remaining = target.where(F.col(year).isin(sorted(touched))).join(incoming.select(key), key, "left_anti")
+    merged = tables.balanced(remaining.unionByName(incoming.select(*remaining.columns)))
+    version = versions.write(merged, table_root, kept=previous.without(touched), batch_id=batch_id, fmt=fmt)
+    unchanged = target.count() - sum(r["count"] for r in replaced)
+    report = UpsertReport(updated, incoming.count() - updated, unchanged, version.number)
     log.info("upsert %s: %s", table_root, report)
     return report

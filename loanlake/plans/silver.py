@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlake.operators import clean
 from loanlake.plans.runs import RunStamp
-from loanlake.sources import tables
+from loanlake.sources import tables, versions
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +30,8 @@ def clean_table(
     """Read bronze with its declared schema, clean it and publish it as the new silver.
 
     The written-row count is observed during the write (silver rows equal
-    bronze rows), so bronze is scanned once.
+    bronze rows), so bronze is scanned once.  A ``delta`` table keeps versions itself
+    and is replaced in place.
     """
     stamp = stamp or RunStamp()
     bronze = tables.read_bronze(spark, bronze_path)
@@ -38,7 +39,10 @@ def clean_table(
     rows = tables.balanced(clean.silver_rows(bronze, stamp.run_time, stamp.batch_id)).observe(
         obs, F.count(F.lit(1)).alias("rows")
     )
-    tables.write_version(rows, silver_path, fmt=fmt)
+    if fmt == "delta":
+        tables.write_partitioned(rows, silver_path, fmt=fmt)
+    else:
+        versions.write(rows, silver_path, batch_id=stamp.batch_id, fmt=fmt)
     report = CleanReport(int(obs.get["rows"]))
     log.info("silver %s: %s", silver_path, report)
     return report

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlake import schema
+from loanlake.sources import versions
 
 
 def check_replaceable(spark: SparkSession, path: str, partition_by: str | None = None) -> None:
@@ -39,6 +40,12 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
+def replace_partitioned(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet") -> None:
+    """Replace a partitioned table folder with ``df``, whatever overwrite mode the session has set."""
+    check_replaceable(df.sparkSession, path, partition_by[0])
+    df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).save(path)
+
+
 def balanced(df: DataFrame, partition_by: str = schema.PARTITION_COLUMN) -> DataFrame:
     """Gather each partition value's rows into evenly sized tasks before a write.
 
@@ -71,7 +78,7 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    """The latest published version folder of a versioned table, if any."""
+    """The latest published folder of a table that is replaced whole each time, if any."""
     fs, marks = _folder(spark, f"{table_root}/_published")
     if not fs.exists(marks):
         return None
@@ -79,23 +86,8 @@ def current_version(spark: SparkSession, table_root: str) -> str | None:
     return max((n for n in names if n.startswith("v")), default=None)
 
 
-def write_version(df: DataFrame, table_root: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the next version of a table and publish it.
-
-    A version is published by adding a marker once its data is written.  Markers are
-    never replaced and readers take the highest, so they see either the version
-    before or the new one whole.  Data left by an unpublished attempt is replaced.
-    """
-    spark = df.sparkSession
-    previous = current_version(spark, table_root)
-    version = f"v{int(previous[1:]) + 1:06d}" if previous else "v000001"
-    write_partitioned(df, f"{table_root}/{version}", fmt=fmt)
-    publish_version(spark, table_root, version)
-    return version
-
-
 def publish_version(spark: SparkSession, table_root: str, version: str) -> None:
-    """Add the marker of a version whose data is written."""
+    """Add the marker of a folder whose data is written."""
     fs, mark = _folder(spark, f"{table_root}/_published/{version}")
     fs.create(mark, False).close()
 
@@ -115,8 +107,9 @@ def write_partitioned(
     format the session has, such as ``delta`` where its package is installed.
     """
     if mode == "overwrite":
-        check_replaceable(df.sparkSession, path, partition_by)
-    df.write.format(fmt).mode(mode).partitionBy(partition_by).save(path)
+        replace_partitioned(df, path, (partition_by,), fmt)
+    else:
+        df.write.format(fmt).mode(mode).partitionBy(partition_by).save(path)
 
 
 def read_partitioned(
@@ -147,7 +140,14 @@ def read_bronze(spark: SparkSession, path: str, years: list[str] | None = None)
     return read_partitioned(spark, path, schema.BRONZE_SCHEMA, years)
 
 
-def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The silver table: its latest published version, or the folder itself where none is published."""
-    version = current_version(spark, path)
-    return read_partitioned(spark, f"{path}/{version}" if version else path, schema.SILVER_SCHEMA, fmt=fmt)
+def read_silver(spark: SparkSession, path: str, fmt: str = "parquet", version: int | None = None) -> DataFrame:
+    """The silver table: its latest published version, or an earlier one by number.
+
+    Where no version is published, the folder itself is the table.
+    """
+    found = versions.latest(spark, path) if version is None else versions.find(spark, path, version)
+    if found:
+        return versions.read(spark, path, found, schema.SILVER_SCHEMA, fmt)
+    if version is not None:
+        raise ValueError(f"{path} has no version {version}")
+    return read_partitioned(spark, path, schema.SILVER_SCHEMA, fmt=fmt)

@@ -15,7 +15,7 @@ from loanlake.plans import bronze as bronze_job
 from loanlake.plans import jobs, refresh
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
-from loanlake.sources import tables
+from loanlake.sources import tables, versions
 from loanlake.sources.delivery import read_delivery
 from tests.oracle import plan_text
 
@@ -132,7 +132,7 @@ def test_quarantine_plus_bronze_is_every_row(spark, odd_dir):
 def test_upsert_is_idempotent_and_keeps_untouched_rows(spark, small_dir):
     root = scratch() + "/silver"
     target = jobs.silver_of(spark, small_dir, "loan_extract")
-    tables.write_version(target, root)
+    versions.write(target, root)
     batch = jobs.silver_of(spark, small_dir, "loan_delta")
     first = refresh.upsert(spark, root, batch)
     once = tables.read_silver(spark, root)
@@ -148,14 +148,14 @@ def test_upsert_is_idempotent_and_keeps_untouched_rows(spark, small_dir):
 def test_upsert_refuses_conflicts_and_writes_nothing(spark, small_dir):
     root = scratch() + "/silver"
     target = jobs.silver_of(spark, small_dir, "loan_extract")
-    version = tables.write_version(target, root)
+    version = versions.write(target, root)
     batch = jobs.silver_of(spark, small_dir, "loan_delta")
     one = batch.limit(1)
     clash = one.unionByName(one.withColumn("out_prncp", F.lit(-1.0)))
     with pytest.raises(refresh.ConflictingBatch):
         refresh.upsert(spark, root, batch.unionByName(clash))
-    assert tables.current_version(spark, root) == version
-    assert sorted(p.name for p in Path(root).iterdir() if p.name.startswith("v")) == [version]
+    assert versions.latest(spark, root) == version
+    assert len([p for p in Path(root).iterdir() if p.name.startswith("write=")]) == 1
 
 
 def test_quoted_line_breaks_need_multiline(spark):
@@ -186,7 +186,7 @@ def test_upsert_after_a_refresh_keeps_untouched_loans(spark, small_dir):
     refresh.upsert(spark, f"{root}/silver", jobs.silver_of(spark, small_dir, "loan_delta"))
     after = tables.read_silver(spark, f"{root}/silver")
     assert before.join(after, "id", "left_anti").count() == 0
-    years = [p for p in Path(root, "silver").glob("v*/issue_year=*")]
+    years = [p for p in Path(root, "silver").glob("write=*/issue_year=*")]
     assert max(len(list(p.glob("part-*"))) for p in years) <= 2
 
 
@@ -233,3 +233,49 @@ def test_quarantine_beside_bronze_holds_every_discarded_row(spark, odd_dir):
     quarantined = spark.read.parquet(f"{root}/quarantine")
     assert quarantined.count() == report.rows_discarded
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {"null_id", "not_digits"}
+
+
+@pytest.fixture
+def dynamic_overwrite(spark):
+    """A session that replaces only the partitions it writes, unless told otherwise."""
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_a_replace_leaves_no_old_year_in_a_dynamic_session(spark, small_dir, dynamic_overwrite):
+    root = scratch()
+    old, new = jobs.raw(spark, small_dir), jobs.raw(spark, small_dir).where("issue_d = 'Dec-2018'")
+    silver = jobs.silver_of(spark, small_dir)
+    for rows in (old, new):
+        bronze_job.ingest_raw(rows, f"{root}/bronze", STAMP, "x.csv")
+    for rows in (silver, silver.where("issue_year = '2018'")):
+        tables.write_partitioned(rows, f"{root}/silver")
+    assert {r[0] for r in tables.read_bronze(spark, f"{root}/bronze").select("issue_year").distinct().collect()} == {"2018"}
+    assert {r[0] for r in tables.read_silver(spark, f"{root}/silver").select("issue_year").distinct().collect()} == {"2018"}
+
+
+def test_a_merge_writes_only_the_years_it_touches(spark, small_dir):
+    root = scratch() + "/silver"
+    target = jobs.silver_of(spark, small_dir)
+    first = versions.write(target, root)
+    one = target.where("issue_year = '2017'").limit(1).withColumn("issue_year", F.lit("2018"))
+    report = refresh.upsert(spark, root, one)
+    second = versions.latest(spark, root)
+    assert {f.rsplit("=", 1)[1] for f in set(second.folders) - set(first.folders)} == {"2017", "2018"}
+    assert report.rows_updated == 1 and report.rows_inserted == 0 and report.version == 2
+    assert tables.read_silver(spark, root, version=1).exceptAll(target).count() == 0
+    versions.restore(spark, root, 1)
+    assert versions.latest(spark, root).folders == first.folders
+    assert tables.read_silver(spark, root).count() == target.count()
+
+
+def test_an_unfinished_marker_is_not_a_version(spark, small_dir):
+    root = scratch() + "/silver"
+    first = versions.write(jobs.silver_of(spark, small_dir).limit(3), root)
+    (Path(root) / versions.MARKERS / "v000002").write_text("")
+    assert versions.latest(spark, root) == first
+    assert versions.publish(spark, root, []).number == 3
+    assert tables.read_silver(spark, root).count() == 0
