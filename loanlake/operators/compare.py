@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlake import schema
 from loanlake.functions import month_date, months_apart
+from loanlake.operators.metrics import is_open, money
 
 
 def delivery_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -38,3 +40,34 @@ def late_arrivals(earlier: DataFrame, later: DataFrame, delivery_month: date) ->
         parsed.alias("issue_d_parsed"),
         months_apart(parsed, F.lit(delivery_month)).alias("months_late"),
     )
+
+
+def version_changes(versions: list[DataFrame]) -> DataFrame:
+    """Loans, ids and open principal per issue year in successive versions of silver, and what changed.
+
+    A year has ``changed`` if its rows, repeats counted, differ from the version before in any
+    column; always in the first.  Equal rows are counted by a 128-bit digest, one per distinct
+    row and year, and only the sums over those counts are compared between versions.
+    """
+    year = schema.PARTITION_COLUMN
+    parts = []
+    for number, rows in enumerate(versions, 1):
+        every = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+        principal = F.when(is_open(), money("out_prncp"))
+        parts.append(rows.select(F.lit(number).alias("version"), year, "id", F.md5(every).alias("row"), principal.alias("principal")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.union(part)
+    # How often each distinct row occurs in every version, side by side.
+    counts = [F.count_if(F.col("version") == n).alias(f"n{n}") for n in range(1, len(versions) + 1)]
+    differs = [F.lit(True)] + [F.max(F.col(f"n{n}") != F.col(f"n{n - 1}")) for n in range(2, len(versions) + 1)]
+    changed = rows.groupBy(year, "row").agg(*counts).groupBy(year).agg(F.array(*differs).alias("changed"))
+    figures = rows.groupBy("version", year).agg(
+        F.count("*").alias("loans"), F.count_distinct("id").alias("distinct_ids"), F.sum("principal").alias("open_principal")
+    )
+    every_year = changed.select(year, F.posexplode("changed").alias("at", "changed")).withColumn("version", F.col("at") + 1)
+    joined = every_year.join(figures, ["version", year], "left").fillna(0, ["loans", "distinct_ids"])
+    in_order = Window.partitionBy(year).orderBy("version")
+    present = joined.withColumn("held", F.lag("loans", 1, 0).over(in_order)).where("loans > 0 or held > 0")
+    principal = F.coalesce("open_principal", F.lit(0)).cast("double").alias("open_principal")
+    return present.select("version", year, "loans", "distinct_ids", principal, "changed")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, FloatType, NumericType
 
 from loanlake import schema
-from loanlake.functions import digits_only, full_match, normalize_title
+from loanlake.functions import digits_only, full_match, month_date, normalize_title
 
 
 def sql_text(value: str) -> str:
@@ -388,3 +388,33 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
 def valid_raw(df: DataFrame) -> DataFrame:
     """Raw rows whose id is ASCII digits only, kept as delivered text."""
     return df.where(digits_only("id"))
+
+
+def column_anomalies(df: DataFrame, month: str = "issue_d", window: int = 12, deviations: float = 3.0) -> DataFrame:
+    """Sudden changes in a column's share of nulls from one issue month to the next.
+
+    Each month is compared with the ``window`` months before it that have rows; the first
+    ones have no result.  A share is anomalous if it is more than ``deviations`` population
+    standard deviations from their mean.  Rows without a loan id or a valid month are left out.
+
+    The delivery is folded to one row per month first; the windows see one row per month and column.
+    """
+    columns = [c for c in df.columns if c != month]
+    nulls = [F.count_if(F.col(sql_name(c)).isNull()).alias(f"__n{i}") for i, c in enumerate(columns)]
+    dated = df.where(digits_only("id")).withColumn("__month", month_date(month)).where("__month is not null")
+    monthly = dated.groupBy("__month").agg(F.count(F.lit(1)).alias("__rows"), *nulls)
+    rows = [[sql_text(c), f"__n{i} / __rows"] for i, c in enumerate(columns)]
+    shares = stack(monthly, rows, ["column_name", "null_share"], keep=("__month", "__rows"))
+    earlier = Window.partitionBy("column_name").orderBy("__month").rowsBetween(-window, -1)
+    compared = shares.select(
+        F.col("__month").alias("issue_month"),
+        "column_name",
+        F.col("__rows").alias("month_rows"),
+        "null_share",
+        F.avg("null_share").over(earlier).alias("usual_share"),
+        F.stddev_pop("null_share").over(earlier).alias("__deviation"),
+        F.count(F.lit(1)).over(earlier).alias("__months"),
+    )
+    change = F.abs(F.col("null_share") - F.col("usual_share"))
+    anomalous = (change > 1e-9) & (change > deviations * F.col("__deviation"))
+    return compared.where(F.col("__months") == window).withColumn("anomalous", anomalous).drop("__deviation", "__months")

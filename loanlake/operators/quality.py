@@ -18,23 +18,21 @@ from loanlake.functions import full_match
 RULE_KINDS = ("not_null", "unique", "pattern", "accepted_values", "range")
 
 
-def violations(rule: Row) -> Column:
-    """Aggregate expression counting the rows that break ``rule``."""
+def breaks(rule: Row) -> Column:
+    """Whether a row breaks ``rule`` by itself; any kind but ``unique``."""
     name, kind = rule["column_name"], rule["rule_kind"]
     c = F.col(name)
     present = c.isNotNull()
     if kind == "not_null":
-        return F.count_if(c.isNull())
-    if kind == "unique":
-        return F.count(c) - F.count_distinct(c)
+        return c.isNull()
     if kind == "pattern":
         if rule["pattern"] is None:
-            return F.lit(0)
-        return F.count_if(present & ~full_match(c.cast("string"), rule["pattern"]))
+            return F.lit(False)
+        return present & ~full_match(c.cast("string"), rule["pattern"])
     if kind == "accepted_values":
         if rule["accepted_values"] is None:
-            return F.lit(0)
-        return F.count_if(present & ~c.cast("string").isin(list(rule["accepted_values"])))
+            return F.lit(False)
+        return present & ~c.cast("string").isin(list(rule["accepted_values"]))
     if kind == "range":
         as_number = c.cast("double")
         bad = F.isnan(as_number)
@@ -42,10 +40,27 @@ def violations(rule: Row) -> Column:
             bad = bad | (as_number < F.lit(float(rule["min_value"])))
         if rule["max_value"] is not None:
             bad = bad | (as_number > F.lit(float(rule["max_value"])))
-        return F.count_if(present & bad)
+        return present & bad
     raise ValueError(f"rule {rule['rule_id']} has unknown kind {kind}")
 
 
+def violations(rule: Row) -> Column:
+    """Aggregate expression counting the rows that break ``rule``."""
+    if rule["rule_kind"] == "unique":
+        c = F.col(rule["column_name"])
+        return F.count(c) - F.count_distinct(c)
+    return F.count_if(breaks(rule))
+
+
+def require_known(rules: list[Row], columns: dict[str, list[str]]) -> None:
+    """Fail if a rule names an unknown layer, or a column that its layer lacks."""
+    for rule in rules:
+        if rule["layer"] not in columns:
+            raise ValueError(f"rule {rule['rule_id']} names unknown layer {rule['layer']}")
+        if rule["column_name"] not in columns[rule["layer"]]:
+            raise ValueError(f"rule {rule['rule_id']} checks missing column {rule['column_name']}")
+
+
 def quality_checks(
     rules: DataFrame, layers: dict[str, DataFrame], columns: dict[str, list[str]] | None = None
 ) -> DataFrame:
@@ -58,12 +73,10 @@ def quality_checks(
     """
     by_frame: dict[int, list[tuple[str, Row]]] = {}
     frames: dict[int, DataFrame] = {}
-    for rule in rules.orderBy("rule_id").collect():
-        if rule["layer"] not in layers:
-            raise ValueError(f"rule {rule['rule_id']} names unknown layer {rule['layer']}")
+    chosen = rules.orderBy("rule_id").collect()
+    require_known(chosen, {name: frame.columns for name, frame in layers.items()} | (columns or {}))
+    for rule in chosen:
         frame = layers[rule["layer"]]
-        if rule["column_name"] not in (columns or {}).get(rule["layer"], frame.columns):
-            raise ValueError(f"rule {rule['rule_id']} checks missing column {rule['column_name']}")
         frames[id(frame)] = frame
         by_frame.setdefault(id(frame), []).append((rule["layer"], rule))
     parts = []

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import schema
-from loanlake.operators import clean, compare, ingest, metrics, profile, quality, sketches
+from loanlake.operators import clean, compare, forecast, ingest, metrics, profile, quality, sketches
+from loanlake.plans import audit, close, history, refresh
 from loanlake.plans import bronze as bronze_job
-from loanlake.plans import refresh
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables, versions
@@ -40,6 +40,7 @@ STAMPS = {EXTRACT: (EXTRACT_INGEST, EXTRACT_CLEAN), DELTA: (DELTA_INGEST, DELTA_
 
 # The later delivery is April 2019; loans issued before March are late.
 DELTA_MONTH = date(2019, 4, 1)
+EXTRACT_MONTH = date(2019, 3, 1)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -212,6 +213,49 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_silver(spark, root)
 
 
+def loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of each loan over both deliveries, applied one after the other."""
+    root = new_folder(spark, "loan-history")
+    for name, month in ((EXTRACT, EXTRACT_MONTH), (DELTA, DELTA_MONTH)):
+        history.apply_delivery(spark, root, silver_of(spark, data_dir, name), month)
+    return history.read_history(spark, root)
+
+
+def audited_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict of the quality rules on each row; only rows that pass are published."""
+    root = new_folder(spark, "audited")
+    rules = spark.read.parquet(table_path(data_dir, RULES))
+    rows, _ = audit.audited_publish(
+        silver_of(spark, data_dir), rules, f"{root}/silver", f"{root}/quarantine", EXTRACT_CLEAN.batch_id
+    )
+    return rows.select("id", schema.PARTITION_COLUMN, "failed_errors", "failed_warnings", "published")
+
+
+def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month closed with the delta on top of the extract, and how the portfolio changed."""
+    root = new_folder(spark, "close")
+    bronze_job.ingest_raw(raw(spark, data_dir), f"{root}/bronze", EXTRACT_INGEST, table_path(data_dir, EXTRACT))
+    silver_job.clean_table(spark, f"{root}/bronze", f"{root}/silver", EXTRACT_CLEAN)
+    return close.monthly_close(
+        spark,
+        raw(spark, data_dir, DELTA),
+        table_path(data_dir, DELTA),
+        *[f"{root}/{table}" for table in ("bronze", "silver", "gold", "quarantine")],
+        DELTA_INGEST,
+        DELTA_CLEAN,
+    )
+
+
+def merge_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delta merged into silver, then the state before it restored: all three versions by year."""
+    root = new_folder(spark, "rollback")
+    versions.write(tables.balanced(silver_of(spark, data_dir)), f"{root}/silver", batch_id=EXTRACT_CLEAN.batch_id)
+    delivered = silver_of(spark, data_dir, DELTA)
+    earlier = close.merge_delivery(spark, f"{root}/silver", delivered, f"{root}/quarantine", DELTA_CLEAN.batch_id)
+    versions.restore(spark, f"{root}/silver", earlier)
+    return compare.version_changes([tables.read_silver(spark, f"{root}/silver", version=n) for n in (1, 2, 3)])
+
+
 def junk_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both deliveries ingested into bronze with their discarded rows quarantined alongside."""
     root = new_folder(spark, "lake")
@@ -343,6 +387,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.late_arrivals(valid_raw(spark, data_dir, EXTRACT), valid_raw(spark, data_dir, DELTA), DELTA_MONTH)
 
 
+def column_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sudden changes in the share of nulls of each delivered column, by issue month."""
+    return profile.column_anomalies(raw(spark, data_dir))
+
+
 # ---- metrics ----------------------------------------------------------------------
 
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,3 +476,8 @@ def loss_given_default_by_grade(spark: SparkSession, data_dir: str) -> DataFrame
 def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cash collected between the extract and the delta against installments due."""
     return metrics.collection_efficiency(silver_of(spark, data_dir, EXTRACT), silver_of(spark, data_dir, DELTA))
+
+
+def principal_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Principal and interest of the extract's open loans falling due in each coming month."""
+    return forecast.principal_runoff(silver_of(spark, data_dir), EXTRACT_MONTH)
