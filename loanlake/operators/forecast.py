@@ -1,4 +1,4 @@
-"""Expected cash flows of the open portfolio."""
+"""Expected cash flows and losses of the open portfolio."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlake.functions import months_apart
-from loanlake.operators.metrics import is_open, money_sum
+from loanlake.operators.metrics import charge_off_chances, is_open, money_sum, recovery_rate
 
 
 def principal_runoff(silver: DataFrame, snapshot: date) -> DataFrame:
@@ -50,3 +50,26 @@ def principal_runoff(silver: DataFrame, snapshot: date) -> DataFrame:
     )
     sums = [F.sum(c).alias(c) for c in ("loans", "opening_balance", "principal", "interest")]
     return due.union(unknown).groupBy("due_month").agg(*sums)
+
+
+def loss_provision(silver: DataFrame, rates: DataFrame, months: int = 12) -> DataFrame:
+    """The loss to expect from open loans within ``months``, per grade and delinquency bucket.
+
+    ``rates`` are observed roll rates.  The loss is open principal times the chance that a
+    balance in the bucket ends up charged off times the share that is not recovered: the
+    grade's, or that of all loans where the grade has none.
+    """
+    folded = silver.where(is_open()).groupBy("grade", "delinquency_bucket").agg(
+        F.count("*").alias("open_loans"), money_sum("out_prncp").cast("double").alias("open_principal")
+    )
+    recovered = recovery_rate(silver).select("scope", F.col("grade").alias("of"), "recovery_rate")
+    own = recovered.where("scope = 'grade'").select("of", F.col("recovery_rate").alias("own"))
+    overall = recovered.where("scope = 'total'").agg(F.first("recovery_rate").alias("overall"))
+    severity = (1 - F.coalesce("own", "overall")).alias("loss_severity")
+    chance = F.coalesce("chance", F.lit(0.0)).alias("charge_off_probability")
+    # Both sides of every join hold a row per grade and bucket at most; ``overall`` is one row.
+    joined = folded.join(own, F.col("grade").eqNullSafe(F.col("of")), "left").join(F.broadcast(overall), F.lit(True), "left")
+    found = joined.join(charge_off_chances(rates, months), "delinquency_bucket", "left").select(
+        "grade", "delinquency_bucket", "open_loans", "open_principal", chance, severity
+    )
+    return found.withColumn("expected_loss", F.col("open_principal") * F.col("charge_off_probability") * F.col("loss_severity"))

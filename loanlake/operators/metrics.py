@@ -328,16 +328,10 @@ def prepayment_by_vintage(previous: DataFrame, current: DataFrame, delivery_mont
     )
 
 
-def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
-    """Project the bucket mix of open balances by repeating the roll-rate matrix.
+def _transitions(rates: DataFrame) -> DataFrame:
+    """Roll rates as one row: the states ``__s``, their matrix ``__p`` and opening balances ``__opening``.
 
-    ``rates`` is a roll-rate table, at most (number of buckets)^2 rows
-    whatever the size of the book.  It is folded into one row holding the
-    state list, the transition matrix and the opening mix, and the
-    ``horizon`` matrix-vector products run as higher-order array functions
-    inside that row: one job, no iteration on the driver, a plan of fixed
-    size.  A state never seen as a source, or whose shares are all null,
-    is absorbing: it keeps its whole balance.
+    A state never seen as a source, or whose shares are all null, keeps its whole balance.
     """
     folded = rates.agg(
         F.array_sort(
@@ -377,7 +371,21 @@ def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
             F.filter(moves, lambda m: m["src"] == a), F.lit(0.0), lambda acc, m: acc + F.coalesce(m["balance"], F.lit(0.0))
         ),
     )
-    with_matrix = folded.select(states.alias("__s"), matrix.alias("__p"), opening.alias("__opening"))
+    return folded.select(states.alias("__s"), matrix.alias("__p"), opening.alias("__opening"))
+
+
+def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
+    """Project the bucket mix of open balances by repeating the roll-rate matrix.
+
+    ``rates`` is a roll-rate table, at most (number of buckets)^2 rows
+    whatever the size of the book.  It is folded into one row holding the
+    state list, the transition matrix and the opening mix, and the
+    ``horizon`` matrix-vector products run as higher-order array functions
+    inside that row: one job, no iteration on the driver, a plan of fixed
+    size.  A state never seen as a source, or whose shares are all null,
+    is absorbing: it keeps its whole balance.
+    """
+    with_matrix = _transitions(rates)
     states, last = F.col("__s"), F.size(F.col("__s")) - 1
     total = F.aggregate(F.col("__opening"), F.lit(0.0), lambda acc, x: acc + x)
     start = F.transform(F.col("__opening"), lambda x: F.coalesce(F.try_divide(x, total), F.lit(0.0)))
@@ -407,6 +415,23 @@ def roll_rate_projection(rates: DataFrame, horizon: int = 12) -> DataFrame:
     )
 
 
+def charge_off_chances(rates: DataFrame, months: int) -> DataFrame:
+    """The share of a balance in each ``delinquency_bucket`` that is charged off after ``months`` of the same roll rates."""
+    states, matrix, last = F.col("__s"), F.col("__p"), F.size("__s") - 1
+    gone = F.transform(states, lambda state: F.when(state == schema.CHARGED_OFF, F.lit(1.0)).otherwise(F.lit(0.0)))
+
+    def month_before(ahead: Column) -> Column:
+        def weighed(moves: Column) -> Column:
+            parts = F.zip_with(moves, ahead, lambda p, chance: p * chance)
+            return F.aggregate(parts, F.lit(0.0), lambda acc, part: acc + part)
+
+        return F.transform(matrix, weighed)
+
+    chances = F.aggregate(F.sequence(F.lit(1), F.lit(months)), gone, lambda ahead, _: month_before(ahead))
+    found = _transitions(rates).select(states, F.posexplode(chances).alias("at", "chance"))
+    return found.select(F.element_at(states, F.col("at") + 1).alias("delinquency_bucket"), "chance")
+
+
 def recovery_rate(silver: DataFrame) -> DataFrame:
     """Recoveries over unpaid funded principal of charged-off loans, total and per grade."""
     exposure = money("funded_amnt") - money("total_rec_prncp")

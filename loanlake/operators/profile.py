@@ -385,6 +385,17 @@ def approx_distinct_profile(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return stack(df.agg(*aggs), rows, ["column_name", "approx_distinct"])
 
 
+def column_sketches(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Row count, null count and a mergeable sketch of the distinct texts of every column."""
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(df.columns):
+        text = F.col(sql_name(c)).cast("string")
+        aggs += [F.count_if(text.isNull()).alias(f"__n{i}"), F.hll_sketch_agg(F.concat(F.lit("="), text), lg_config_k).alias(f"__s{i}")]
+    rows = [[sql_text(c), f"__n{i}", f"__s{i}"] for i, c in enumerate(df.columns)]
+    long = stack(df.agg(*aggs), rows, ["column_name", "null_count", "sketch"], keep=("__rows",))
+    return long.select("column_name", F.col("__rows").alias("row_count"), "null_count", "sketch")
+
+
 def valid_raw(df: DataFrame) -> DataFrame:
     """Raw rows whose id is ASCII digits only, kept as delivered text."""
     return df.where(digits_only("id"))

@@ -16,14 +16,23 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from loanlake import schema
 from loanlake.sources import tables, versions
 
 STATE = ["loan_status_normalized", "last_pymnt_d_parsed", "out_prncp", "total_pymnt", "recoveries"]
-HISTORY_SCHEMA = StructType.fromDDL(
-    "id string, valid_from date, valid_to date, is_current boolean, loan_status_normalized string, "
-    "last_pymnt_d_parsed date, out_prncp double, total_pymnt double, recoveries double"
+HISTORY_SCHEMA = schema.struct_of(
+    [
+        ("id", "string"),
+        ("valid_from", "date"),
+        ("valid_to", "date"),
+        ("is_current", "boolean"),
+        ("loan_status_normalized", "string"),
+        ("last_pymnt_d_parsed", "date"),
+        ("out_prncp", "double"),
+        ("total_pymnt", "double"),
+        ("recoveries", "double"),
+    ]
 )
 
 

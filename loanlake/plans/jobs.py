@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlake import schema
-from loanlake.operators import clean, compare, forecast, ingest, metrics, profile, quality, sketches
+from loanlake.operators import clean, compare, forecast, ingest, metrics, profile, quality, risk, sketches
 from loanlake.plans import audit, close, history, refresh
 from loanlake.plans import bronze as bronze_job
+from loanlake.plans import running_profile as profiles
 from loanlake.plans import silver as silver_job
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables, versions
@@ -392,6 +393,14 @@ def column_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_anomalies(raw(spark, data_dir))
 
 
+def running_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One column profile of both deliveries, added to it one after the other."""
+    root = new_folder(spark, "running-profile")
+    for name in (EXTRACT, DELTA):
+        profiles.add_delivery(spark, root, raw(spark, data_dir, name), name)
+    return profiles.read_profile(spark, root)
+
+
 # ---- metrics ----------------------------------------------------------------------
 
 def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -481,3 +490,26 @@ def collection_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
 def principal_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Principal and interest of the extract's open loans falling due in each coming month."""
     return forecast.principal_runoff(silver_of(spark, data_dir), EXTRACT_MONTH)
+
+
+def loss_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss to expect from the extract's open loans over the next year."""
+    return forecast.loss_provision(silver_of(spark, data_dir), roll_rates(spark, data_dir))
+
+
+def default_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.default_survival(silver_of(spark, data_dir))
+
+
+def learned_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.learned_risk_bands(silver_of(spark, data_dir))
+
+
+def vintage_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.vintage_return(silver_of(spark, data_dir))
+
+
+def settlement_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recoveries on settled charged-off loans of the extract against their unsettled peers."""
+    kept = ingest.valid_rows(ingest.conform_schema(raw(spark, data_dir), carry=("settlement_status",)))
+    return risk.settlement_uplift(clean.silver_rows(kept, EXTRACT_CLEAN.run_time, EXTRACT_CLEAN.batch_id))

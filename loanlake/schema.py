@@ -6,10 +6,12 @@ The raw delivery is wide text; bronze keeps 33 columns, typed by name.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -66,6 +68,8 @@ UNKNOWN_YEAR = "unknown"
 
 _TYPES = {
     "string": StringType(),
+    "binary": BinaryType(),
+    "long": LongType(),
     "double": DoubleType(),
     "int": IntegerType(),
     "date": DateType(),
@@ -87,23 +91,23 @@ SILVER_DERIVED: list[tuple[str, str]] = [
 ]
 
 
-def _struct(columns: list[tuple[str, str]]) -> StructType:
+def struct_of(columns: list[tuple[str, str]]) -> StructType:
     return StructType([StructField(n, _TYPES[t], True) for n, t in columns])
 
 
-KEPT_SCHEMA = _struct(KEPT_COLUMNS)
+KEPT_SCHEMA = struct_of(KEPT_COLUMNS)
 BRONZE_COLUMNS: list[tuple[str, str]] = KEPT_COLUMNS + [
     ("_ingested_at", "timestamp"),
     ("_source_file", "string"),
     ("_batch_id", "string"),
     ("issue_year", "string"),
 ]
-BRONZE_SCHEMA = _struct(BRONZE_COLUMNS)
+BRONZE_SCHEMA = struct_of(BRONZE_COLUMNS)
 SILVER_COLUMNS: list[tuple[str, str]] = BRONZE_COLUMNS + SILVER_DERIVED + [
     ("_silver_processed_at", "timestamp"),
     ("_silver_batch_id", "string"),
 ]
-SILVER_SCHEMA = _struct(SILVER_COLUMNS)
+SILVER_SCHEMA = struct_of(SILVER_COLUMNS)
 
 # Legacy statuses of loans issued outside the credit policy, and the
 # standard status each one stands for.

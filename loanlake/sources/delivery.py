@@ -15,6 +15,9 @@ CSV_READ_OPTIONS = {
     "enforceSchema": "false",
 }
 
+#: Holds the raw text of a record whose number of fields differs from the header's.
+RAW_RECORD = "_raw_record"
+
 
 def read_delivery(
     spark: SparkSession,
@@ -44,6 +47,17 @@ def read_delivery(
     return raw.repartition(partitions) if partitions else raw
 
 
+def read_checked_delivery(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a CSV delivery with the raw text of every record that doesn't fit the header.
+
+    Adds ``RAW_RECORD``, null for sound records.  Quoted values may hold line breaks, so a
+    file is one task; deliver a large extract as many files.
+    """
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").option("columnNameOfCorruptRecord", RAW_RECORD)
+    return reader.schema(text_schema([*header, RAW_RECORD])).csv(path)
+
+
 def text_schema(names: list[str]) -> StructType:
     """All-text schema for a delivery, as streams need one declared up front."""
     return StructType([StructField(n, StringType(), True) for n in names])
