@@ -4,16 +4,17 @@ A text is its sequence of words, lower-cased.  Every run of five words is a k-me
 labelled with its number of occurrences so far, so all labels of a text differ.
 Each of ``N_SKETCHES`` hash functions picks a text's ``SKETCH_SIZE`` smallest labels and
 keeps them in text order: texts that agree in one sketch share words in the same
-order, as texts a few edits apart do.  A pair counts as near copies if the
-longest common run of labels in order, aligned within the band that the
-threshold allows, makes up ``least_similarity`` of both texts' labels.
+order, as texts a few edits apart do.  Candidates are then aligned word by word: they
+are near copies if the longest run of words that both have in order, within the band
+that the threshold allows, makes up ``least_similarity`` of the words of either.  One
+edited word spoils five k-mers, but only one word of an alignment.
 
 Texts with the same words are one class from the start, so copies are never
-compared.  Labels that no other candidate has can't match anything: they rule out most
-classes, and most pairs, by counting alone.  In each bucket of equal sketches the hub is
-the class with fewest such labels of its own, the most typical of them.  Each class
+compared.  Words, by occurrence, that no other candidate has can't match anything: they
+rule out classes and pairs by counting alone.  In each bucket of equal sketches the hub is
+the class with fewest such words of its own, the most typical of them.  Each class
 is compared with one of its hubs first, then with those it is still apart from, and
-only what is left with the rest of the bucket, where parity bits of the labels rule
+only what is left with the rest of the bucket, where parity bits of the words rule
 out most pairs that differ too much.  None of these bounds ever rules out a similar
 pair, so every two similar classes that share a sketch end up together, without
 listing all pairs of a large group.
@@ -26,8 +27,6 @@ that with the smallest ``doc_id`` (a null comes last).
 
 from __future__ import annotations
 
-from bisect import bisect_left
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -45,6 +44,7 @@ PARITY_WORDS = 16
 #: Labels hashed at once.
 BLOCK = 1 << 20
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+OCCURRENCE_BITS = np.uint64(16)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -52,6 +52,16 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
+def _occurrences(codes: np.ndarray) -> np.ndarray:
+    """How often each code has come before."""
+    order = np.argsort(codes, kind="stable")
+    new = np.concatenate([[True], np.diff(codes[order]) != 0])[: len(codes)]
+    places = np.arange(len(codes))
+    occurrence = np.empty(len(codes), np.uint64)
+    occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
+    return occurrence
+
+
 def labels(text: str | None) -> np.ndarray:
     """Hashes of a text's k-mers in order, each labelled with its occurrence."""
     words = (text or "").lower().split()
@@ -62,12 +72,7 @@ def labels(text: str | None) -> np.ndarray:
     grams = np.zeros(len(codes) - size + 1, np.uint64)
     for i in range(size):
         grams = _mixed(grams * np.uint64(31) + codes[i : len(codes) - size + 1 + i])
-    order = np.argsort(grams, kind="stable")
-    new = np.concatenate([[True], np.diff(grams[order]) != 0])
-    places = np.arange(len(grams))
-    occurrence = np.empty(len(grams), np.uint64)
-    occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
-    return _mixed(grams + occurrence * _PRIME)
+    return _mixed(grams + _occurrences(grams) * _PRIME)
 
 
 def sketches(marks: np.ndarray) -> np.ndarray:
@@ -86,28 +91,47 @@ def sketches(marks: np.ndarray) -> np.ndarray:
     return out
 
 
-def _longest_rising(places: np.ndarray) -> int:
-    if (np.diff(places) > 0).all():
-        return len(places)
-    ends: list[int] = []
-    for place in places.tolist():
-        at = bisect_left(ends, place)
-        ends[at : at + 1] = [place]
-    return len(ends)
+def marks(text: str | None) -> np.ndarray:
+    """Hashes of a text's words in order; the last ``OCCURRENCE_BITS`` number a word's occurrences."""
+    words = (text or "").lower().split()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) >> OCCURRENCE_BITS
+    return (codes << OCCURRENCE_BITS) + np.minimum(_occurrences(codes), (1 << int(OCCURRENCE_BITS)) - 1)
+
+
+def common_in_order(a: list[int], b: list[int], band: int) -> int:
+    """Words that two texts have in common in the same order, shifted by ``band`` places or little more.
+
+    The bits of ``free`` are the words of ``a`` at which the longest common run does not
+    grow.  A block of ``b`` is compared with the part of ``a`` inside the band only.
+    """
+    free, step = (1 << len(a)) - 1, max(band, 64)
+    for start in range(0, len(b), step):
+        low, high = max(start - band, 0), min(start + step + band, len(a))
+        if low >= high:
+            break
+        places: dict[int, int] = {}
+        for i, code in enumerate(a[low:high]):
+            places[code] = places.get(code, 0) | 1 << i
+        inside = (1 << (high - low)) - 1
+        part = free >> low & inside
+        for code in b[start : start + step]:
+            if matching := part & places.get(code, 0):
+                part = (part + matching | part - matching) & inside
+        free = free & ~(inside << low) | part << low
+    return len(a) - free.bit_count()
 
 
 def similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
-    """Aligned labels over all labels of two texts; 0 where it must be below ``least``."""
+    """Words aligned in order over all words of two texts' ``marks``; 0 where it must be below ``least``."""
     total = len(a) + len(b)
-    wanted = least / (1 + least) * total
-    if min(len(a), len(b)) < wanted:
-        return 0.0
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(in_a - in_b) <= total - 2 * wanted + 1
-    if near.sum() < wanted - 1e-9:
+    wanted = least / (1 + least) * total - 1e-9
+    if min(len(a), len(b)) < wanted or len(np.intersect1d(a, b)) < wanted:
         return 0.0
-    in_a, in_b = in_a[near], in_b[near]
-    common = _longest_rising(in_b[np.argsort(in_a)])
+    a, b = (text.view(np.uint64) >> OCCURRENCE_BITS for text in (a, b))
+    shorter = min(len(a), len(b))
+    differ = np.flatnonzero(a[:shorter] != b[:shorter])
+    start = int(differ[0]) if len(differ) else shorter
+    common = start + common_in_order(a[start:].tolist(), b[start:].tolist(), int(total - 2 * wanted) + 1)
     return common / (total - common)
 
 
@@ -134,8 +158,8 @@ def parity(marks: np.ndarray) -> np.ndarray:
 
 
 def _labelled(texts: pa.Array) -> pa.Array:
-    """The labels of each text, and their parity bits."""
-    found = [labels(text.as_py()) for text in texts]
+    """The marks of each text's words, and their parity bits."""
+    found = [marks(text.as_py()) for text in texts]
     ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
     lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)))
     bits = np.concatenate([parity(marks) for marks in found] or [np.empty(0, np.int64)])

@@ -193,6 +193,37 @@ def test_parity_bits_never_exceed_the_difference():
         assert size != 200 or differing > 300  # about 353 of 600 are expected to show in 1024 bits
 
 
+def aligned_words(text, others):
+    """Longest common subsequence of a text with each of some texts of one length, by the full table."""
+    row = np.zeros((len(others), others.shape[1] + 1), int)
+    for word in text:
+        grown = np.where(others == word, row[:, :-1] + 1, row[:, 1:])
+        row[:, 1:] = np.maximum.accumulate(np.maximum(grown, row[:, 1:]), axis=1)
+    return row[:, -1]
+
+
+@pytest.mark.parametrize("n_words", [3, 60, 400])
+def test_banded_alignment_equals_the_full_table(n_words):
+    rng = np.random.default_rng(n_words)
+    for edits in (0, 1, n_words // 20, n_words // 10):
+        a = rng.integers(0, 40, n_words)
+        b = a.copy()
+        b[rng.integers(0, n_words, edits)] = 99
+        moved = np.concatenate([np.delete(b, rng.integers(0, n_words, edits)), rng.integers(0, 40, n_words)])[:n_words]
+        for other in (b, moved):
+            common = aligned_words(a, other[None])[0]
+            wanted = common / (2 * n_words - common)
+            got = near_copies.similarity(*(near_copies.marks(" ".join(map(str, t))) for t in (a, other)), 0.8)
+            assert got == pytest.approx(wanted) if wanted >= 0.8 else got < 0.8
+
+
+def test_one_changed_word_in_a_short_text_is_a_near_copy(spark):
+    text = words(np.random.default_rng(1), 46).split()
+    rows = [" ".join(text), " ".join([*text[:20], "changed", *text[21:]]), " ".join([*text[:9], "other", *text[10:30], "edit", *text[31:]])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r["group_id"] for r in near_copies.near_copies(docs).collect()} == {0}
+
+
 def test_near_copies_equal_a_brute_force_search(spark):
     """A large group that drifts away from its origin, so that many of its members are only linked by others."""
     rng = np.random.default_rng(7)
@@ -205,12 +236,12 @@ def test_near_copies_equal_a_brute_force_search(spark):
         copy[int(rng.integers(120))] = f"own{i}"
         texts.append(" ".join(copy))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    root, marks = list(range(len(texts))), [near_copies.labels(text) for text in texts]
+    root, tokens = list(range(len(texts))), np.array([text.split() for text in texts])
     for i in range(len(texts)):
-        for j in range(i):
-            if near_copies.similarity(marks[i], marks[j], 0.8) >= 0.8 - 1e-9:
-                low, high = sorted((root[i], root[j]))
-                root = [low if r == high else r for r in root]
+        common = aligned_words(tokens[i], tokens)
+        for j in np.flatnonzero(common / (2 * tokens.shape[1] - common) >= 0.8):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
     assert {r["doc_id"]: r["group_id"] for r in near_copies.near_copies(docs).collect()} == dict(enumerate(root))
 
 
