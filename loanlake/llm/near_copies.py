@@ -162,7 +162,8 @@ def _labelled(texts: pa.Array) -> pa.Array:
     found = [marks(text.as_py()) for text in texts]
     ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
     lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found or [np.empty(0, np.uint64)]).view(np.int64)))
-    bits = np.concatenate([parity(marks) for marks in found] or [np.empty(0, np.int64)])
+    # Mixed, as the low bits of a mark are the same for most words.
+    bits = np.concatenate([parity(_mixed(own)) for own in found] or [np.empty(0, np.int64)])
     starts = pa.array(np.arange(len(found) + 1) * PARITY_WORDS, pa.int32())
     return pa.StructArray.from_arrays([lists, pa.ListArray.from_arrays(starts, pa.array(bits))], ["labels", "parity"])
 
