@@ -47,7 +47,7 @@ def document_counts(texts: DataFrame) -> DataFrame:
 
     def handed_on(held: dict[str, Counter]) -> Batches:
         for lang, terms in held.items():
-            columns = [pa.array([lang] * len(terms)), pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(terms.values(), pa.int64())]
+            columns = [pa.array([lang] * len(terms), pa.string()), pa.array(list(terms), pa.binary()).cast(pa.string()), pa.array(list(terms.values()), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "n"])
         held.clear()
 
@@ -85,9 +85,7 @@ def vocabulary_blocks(terms: DataFrame, terms_per_block: int) -> DataFrame:
 
     blocks = terms.groupBy("lang", F.expr(f"ordinal div {terms_per_block}").alias("block"))
     parts = ", ".join(f"{part} binary" for part in BLOCK_PARTS)
-    return blocks.applyInArrow(
-        lambda group: build(group), f"lang string, start long, first_term string, {parts}, n_bytes long"
-    )
+    return blocks.applyInArrow(build, f"lang string, start long, first_term string, {parts}, n_bytes long")
 
 
 class Vocabulary:
@@ -102,16 +100,14 @@ class Vocabulary:
             self.starts[b["lang"]].append(b["first_term"].encode())
             self.blocks[b["lang"]].append((b["start"], made))
 
-    def ordinals(self, lang: str, words: Counter) -> Iterator[tuple[int, int]]:
-        """The ordinal and count of every word that is a kept term."""
-        starts, blocks = self.starts.get(lang, []), self.blocks.get(lang, [])
-        for word, n in words.items():
-            at = bisect_right(starts, word) - 1
-            if at >= 0:
-                start, terms = blocks[at]
-                place = terms.ordinal(word)
-                if place >= 0:
-                    yield start + place, n
+    def ordinal(self, lang: str, word: bytes) -> int:
+        """The ordinal of a word of a language, or -1 if it is not a kept term."""
+        at = bisect_right(self.starts.get(lang, []), word) - 1
+        if at < 0:
+            return -1
+        start, terms = self.blocks[lang][at]
+        place = terms.ordinal(word)
+        return start + place if place >= 0 else -1
 
 
 def recounted(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
@@ -120,18 +116,26 @@ def recounted(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
     def handed_on(held: dict[tuple[str, str], Counter]) -> Batches:
         for (lang, source), terms in held.items():
             n = len(terms)
-            columns = [pa.array([lang] * n), pa.array([source] * n), pa.array(terms, pa.int64()), pa.array(terms.values(), pa.int64())]
+            columns = [pa.array([lang] * n, pa.string()), pa.array([source] * n, pa.string()), pa.array(list(terms), pa.int64()), pa.array(list(terms.values()), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "ordinal", "n"])
         held.clear()
 
     def count(batches: Batches) -> Batches:
         held: dict[tuple[str, str], Counter] = defaultdict(Counter)
         for batch in batches:
+            found: dict[tuple[str, str], Counter] = defaultdict(Counter)
             groups = zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)
-            for (lang, source), text in zip(groups, batch["text"], strict=True):
+            for group, text in zip(groups, batch["text"], strict=True):
                 for words in word_blocks(text.as_py(), LETTERS):
-                    for ordinal, n in vocabulary.ordinals(lang, Counter(words)):
-                        held[lang, source][ordinal] += n
+                    found[group].update(words)
+            # Every word passes through the transducers once per batch and language.
+            ordinals: dict[str, dict[bytes, int]] = defaultdict(dict)
+            for group, words in found.items():
+                known, own = ordinals[group[0]], held[group]
+                known.update((word, vocabulary.ordinal(group[0], word)) for word in words.keys() - known.keys())
+                for word, n in words.items():
+                    if (ordinal := known[word]) >= 0:
+                        own[ordinal] += n
             if sum(map(len, held.values())) > HELD_COUNTS:
                 yield from handed_on(held)
         yield from handed_on(held)
@@ -189,7 +193,7 @@ def source_divergence(
     docs: DataFrame,
     least_documents: int = 10,
     top_terms: int = 10,
-    terms_per_block: int = 1 << 17,
+    terms_per_block: int = 1 << 12,
     pass_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Distances between sources and each source's most typical terms.
