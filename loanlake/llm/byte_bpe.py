@@ -8,7 +8,9 @@ inside a pre-token, the few pre-tokens up to such a boundary are encoded anew.
 The ids are exactly those of encoding the whole text at once.
 
 A null text counts as empty and has no ids.  Special tokens do not exist: their
-strings are ordinary text.  Equal long texts are encoded once.
+strings are ordinary text.  Equal long texts are encoded once, and so are equal texts
+in consecutive rows, as a mix that repeats documents holds them.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -62,8 +65,11 @@ def encoded(text: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        coder = encoding(vocabulary)
-        return _id_lists([coder.encode_to_numpy(t.as_py() or "", disallowed_special=()) for t in texts])
+        coder, lists = encoding(vocabulary), []
+        for text, repeats in groupby(t.as_py() or "" for t in texts):
+            ids = coder.encode_to_numpy(text, disallowed_special=())
+            lists += [ids for _ in repeats]
+        return _id_lists(lists)
 
     return encode(text)
 
