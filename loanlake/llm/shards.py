@@ -1,15 +1,16 @@
 """Split documents into shards of near-equal bytes by histogram sort.
 
-Rows are ordered by a 63-bit key: the checksum of the text, then a hash of the
-``doc_id``, so equal texts lie together and yet a group of any size can be split.
+Rows are ordered by a 63-bit key: the checksum of the text, a hash of the ``doc_id``,
+then bits of the row's position.  Equal texts lie together and yet a group of any size can
+be split, whether or not its rows have ids of their own.
 Splitters between shards are found by counting: each pass sums the exact bytes
 between candidate boundaries over all partitions and keeps the gap that holds a
 splitter, until no gap can shift a shard by more than the tolerance.  The driver
 sees only those sums.  Rows are then exchanged once, by key range, and numbered.
 
 A document's size is its UTF-8 bytes plus one; a null text has none and size 1.
-Repeated rows share a key and stay together.  An empty table gives an empty
-result; columns other than ``doc_id`` and ``text`` are ignored.
+Repeated rows are placed one by one.  An empty table gives an empty result; columns
+other than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from loanlake.sources import workspace
 
 KEY_BITS = 63
 PROBE_BITS = 9
+#: Bits of the key that tell apart rows with equal text and id.
+ROW_BITS = 10
 
 
 def splitters(keyed: DataFrame, n_ranges: int, tolerance: float = 0.001) -> list[int]:
@@ -70,10 +73,12 @@ def byte_shards(docs: DataFrame, n_shards: int = 8, ranges_per_shard: int = 16)
     spark = docs.sparkSession
     folder = workspace.new_folder(spark, "shard-keys")
     text = F.coalesce("text", F.lit(""))
+    of_id = F.shiftleft(F.shiftrightunsigned(F.xxhash64("doc_id"), 33 + ROW_BITS), ROW_BITS)
+    of_row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     docs.select(
         "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
     ).withColumn(
-        "key", F.shiftleft("text_crc32", 31).bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), 33))
+        "key", F.shiftleft("text_crc32", 31).bitwiseOR(of_id).bitwiseOR(of_row)
     ).write.parquet(folder)
     keyed = spark.read.parquet(folder)
     starts = splitters(keyed, n_shards * ranges_per_shard)

@@ -11,9 +11,10 @@ in full.  Scores are exact integers.
 
 Components are multiplied by 256 and rounded down.  Vectors that are null, or
 hold null or non-finite components, take no part; shorter vectors count as
-padded with zeros.  Ties go to the smaller ``vec_id``.  A query never matches
-rows with its own ``vec_id``; other columns are ignored.  Components must stay
-below 2^22 after scaling, so that sums of products are exact.
+padded with zeros.  Rows without a ``vec_id`` take no part either, as no result could
+name them.  Ties go to the smaller ``vec_id``.  A query never matches rows with its own
+``vec_id``; other columns are ignored.  An empty table gives an empty result.
+Components must stay below 2^22 after scaling, so that sums of products are exact.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def scaled(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and the scaled ``vector`` of rows that take part."""
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     components = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    return vectors.where(F.col("embedding").isNotNull() & usable).select(
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable).select(
         F.col("vec_id").cast("long").alias("vec_id"), components.alias("vector")
     )
 

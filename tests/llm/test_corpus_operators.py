@@ -52,6 +52,14 @@ def test_bytes_are_encoded_as_the_library_does_and_decoded_back(odd):
         assert bytes(row["back"]) == (row["text"] or "").encode()
 
 
+def test_repeated_rows_get_the_ids_of_their_own_text(spark):
+    texts = ["a b", "a b", None, "", "c", "a b"]
+    vocabulary = byte_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    rows = byte_bpe.encode_documents(docs, vocabulary).collect()
+    assert [r["ids"] for r in rows] == [byte_bpe.encoding(vocabulary).encode_ordinary(t or "") for t in texts]
+
+
 @pytest.mark.parametrize("text", ["a" * 90_000, " \n" * 40_000 + "b", "ab, 12" * 12_000, "!é " * 30_000 + "\n" * 35_000])
 def test_stitched_chunks_equal_the_whole(text):
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b" a": 257, b"\n\n": 258, b"aa": 259}
@@ -102,6 +110,14 @@ def test_shards_are_even_though_one_text_fills_half(spark):
     assert shards.byte_shards(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_equal_texts_without_ids_of_their_own_are_spread(spark):
+    rows = [(7 if i % 2 else None, "same text") for i in range(4000)]
+    got = shards.byte_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    sums = got.groupby("shard")["size"].sum()
+    assert len(got) == 4000 and len(sums) == 8 and sums.max() - sums.min() <= 0.05 * sums.mean()
+    assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in got.groupby("shard"))
+
+
 def test_mix_meets_its_targets(spark, odd):
     rng = np.random.default_rng(1)
     rows = [(i, words(rng, int(rng.integers(1, 60))), [None, "a", "b", "c", "d"][min(i % 9, 4)], 9) for i in range(600)]
@@ -153,6 +169,13 @@ def test_top_matches_equal_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_vectors_without_an_id_take_no_part(spark):
+    table = spark.createDataFrame([(None, [9.0]), (0, [1.0]), (1, [2.0]), (1, [3.0])], "vec_id long, embedding array<double>")
+    got = top_inner_products.exact_top_k(table, F.col("vec_id").isNull() | (F.col("vec_id") == 0))
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 3 * 256 * 256), (0, 2, 1, 2 * 256 * 256)]
+    assert top_inner_products.exact_top_k(table.limit(0), F.lit(True)).count() == 0
+
+
 def test_near_copies_are_grouped_and_others_left(spark):
     rng = np.random.default_rng(3)
     base = words(rng, 300).split()
