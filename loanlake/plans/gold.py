@@ -46,6 +46,8 @@ def gold_tables(silver: DataFrame, previous: DataFrame | None = None, delivery_m
         out["roll_rates_by_grade"] = by_grade
         out["cure_rates"] = metrics.cure_rates(by_grade, by=("grade",))
         out["roll_rate_projection"] = metrics.roll_rate_projection(rates)
+        out["loss_given_default_by_grade"] = metrics.loss_given_default_by_grade(previous, silver)
+        out["collection_efficiency"] = metrics.collection_efficiency(previous, silver)
         if delivery_month is not None:
             out["prepayment_by_vintage"] = metrics.prepayment_by_vintage(previous, silver, delivery_month)
     return out

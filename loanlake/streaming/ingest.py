@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlake import schema
 from loanlake.operators import ingest
 from loanlake.sources import tables
-from loanlake.streaming.feeds import Feed, feed_stream
+from loanlake.streaming.feeds import Feed, feed_stream, require_known_files
 
 COUNTS = "rows_read long, rows_kept long, rows_discarded long"
 
@@ -63,8 +63,9 @@ def start_bronze_ingest(
     """Start adding arriving files to the bronze table at ``bronze_path``.
 
     ``stream_name`` begins the batch ids; a stream with a new checkpoint into the same
-    table needs a new name.
+    table needs a new name.  Files that match no feed stop the start, before anything is read.
     """
+    require_known_files(spark, folder, feeds)
     writer = (
         conformed_stream(spark, folder, feeds, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)

@@ -25,7 +25,7 @@ def test_gold_refresh_writes_every_metric(spark, small_dir):
               "--bronze", f"{root}/{name}/bronze", "--silver", f"{root}/{name}/silver"])
     report = main(["gold", "--silver", f"{root}/current/silver", "--previous", f"{root}/previous/silver",
                    "--out", f"{root}/gold", "--delivery-month", "2019-04-01"])
-    assert len(report["written"]) == 17
+    assert len(report["written"]) == 19
     shares = spark.read.parquet(f"{root}/gold/roll_rate_projection").groupBy("month_index").sum("balance_share").collect()
     assert len(shares) == 13 and all(abs(r[1] - 1.0) < 1e-9 for r in shares)
 
