@@ -258,14 +258,14 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
     buckets = tables.keep(crowded(in_bucket.join(likely, "node")).select(*bucket, F.struct("own", "node", "n").alias("member")))
 
     def verified(pairs: DataFrame) -> DataFrame:
-        pairs = tables.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        pairs = tables.keep(pairs.distinct())
         left, right = marked.toDF("a", "left", "left_parity"), marked.toDF("b", "right", "right_parity")
         few = _few_differ("left_parity", "right_parity", F.size("left") + F.size("right"), least_similarity)
         near = _similar(F.col("left"), F.col("right"), least_similarity)
         return tables.keep(pairs.join(left, "a").join(right, "b").where(few & near).select("a", "b"))
 
-    def rooted(nodes: DataFrame, node: str, root: str) -> DataFrame:
-        found = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    def rooted(nodes: DataFrame, node: str, root: str, known: DataFrame | None = None) -> DataFrame:
+        found = (roots if known is None else known).select(F.col("node").alias("_node"), F.col("root").alias("_root"))
         joined = nodes.join(found, F.col(node) == F.col("_node"), "left")
         return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
@@ -283,10 +283,11 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
     # The same few hubs lead most buckets of a large group, so one comparison each joins most of it.
     first = hub_pairs(apart_from_hub(buckets)).groupBy("a").agg(F.min("hub").alias("hub"))
-    edges = verified(first.select("a", F.col("hub.node").alias("b")))
-    roots = components(edges, tables)
-    edges = edges.union(verified(hub_pairs(apart_from_hub(buckets)).select("a", F.col("hub.node").alias("b"))))
-    roots = components(edges, tables)
+    nearest = verified(first.select("a", F.col("hub.node").alias("b"))).toDF("node", "hub")
+    # A hub leads to its own hub, if any.  Longer chains only cost comparisons that were not needed.
+    roots = tables.keep(rooted(nearest, "hub", "root", nearest.toDF("node", "root")).select("node", "root"))
+    second = verified(hub_pairs(apart_from_hub(buckets)).select("a", F.col("hub.node").alias("b")))
+    roots = components(roots.toDF("a", "b").union(second), tables)
     apart = apart_from_hub(buckets).select(*bucket, F.col("member").alias("x"), F.col("root").alias("x_root"))
     others = rooted(buckets.join(apart.select(bucket).distinct(), bucket), "member.node", "root")
     traits = classes.select("node", "sketches").join(marked.select("node", "parity"), "node")
@@ -296,8 +297,9 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
     few = _few_differ("x_parity", "parity", F.col("x.n") + F.col("member.n"), least_similarity)
     may_match = _may_match("x", "member", least_similarity) & few & first_shared
     still = apart.join(others, bucket).where((F.col("x_root") != F.col("root")) & may_match)
-    more = verified(still.select(F.col("x.node").alias("a"), F.col("member.node").alias("b")))
-    roots = components(edges.union(more), tables)
+    more = verified(still.select(F.least("x.node", "member.node").alias("a"), F.greatest("x.node", "member.node").alias("b")))
+    if not more.isEmpty():
+        roots = components(roots.toDF("a", "b").union(more), tables)
 
     named = rooted(members.select("id", "key", "row", "digest").join(classes.select("digest", "node"), "digest"), "node", "root")
     groups = named.groupBy("root").agg(F.count("*").alias("size"), F.min(F.struct("id", "key", "row")).alias("first"))
