@@ -98,6 +98,34 @@ def test_equal_texts_keep_the_longest(spark, odd):
     assert exact_copies.exact_copies(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("bucket_bytes", [20, 1 << 20])
+def test_exact_copies_equal_a_comparison_of_all_texts(spark, bucket_bytes):
+    rng = np.random.default_rng(8)
+    texts = [None, "", " ", "a b", "ab", "a\tb ", "ba", *[words(rng, int(n)) for n in rng.integers(1, 12, 30)]]
+    # Some ids are missing or repeated, some with the same text.
+    rows = [(None if i % 11 == 0 else i % 150, texts[int(rng.integers(len(texts)))]) for i in range(300)]
+    rows += rows[:40]
+    got = exact_copies.exact_copies(spark.createDataFrame(rows, "doc_id long, text string"), bucket_bytes).collect()
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault("".join((text or "").split()), []).append((-len(text or ""), doc_id is None, doc_id))
+    expected = []
+    for text, members in groups.items():
+        members.sort(key=lambda m: (m[0], m[1], m[2] or 0))
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected += [(m[2], members[0][2], len(members), i == 0, digest) for i, m in enumerate(members)]
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, expected))
+
+
+def test_the_directory_doubles_until_every_bucket_fits(spark):
+    keys = spark.range(3000).select(F.xxhash64("id").alias("key"), F.when(F.col("id") == 5, 9000).otherwise(10).alias("n_bytes"))
+    depth, slots = exact_copies.directory(keys, 100)
+    held = keys.withColumn("slot", exact_copies.slot(depth)).join(slots, "slot").groupBy("bucket", "depth").agg(F.sum("n_bytes").alias("n"), F.max("n_bytes").alias("longest"))
+    found = held.toPandas()
+    assert found["n"].sum() == 38990 and (found["n"] - found["longest"] <= 100).all()
+    assert found["depth"].nunique() > 1 and found["depth"].max() == depth
+
+
 def test_shards_are_even_though_one_text_fills_half(spark):
     rows = [(i, "same text" if i % 2 else f"text {i}" if i % 7 else None) for i in range(4000)]
     got = shards.byte_shards(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
