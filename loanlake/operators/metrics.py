@@ -63,9 +63,15 @@ def band(c: str | Column, width: float) -> Column:
     return F.when(F.isnan(col), col).otherwise((F.floor(col / width) * width).cast("double"))
 
 
-def portfolio_performance(silver: DataFrame) -> DataFrame:
-    """Loans and money per delinquency bucket."""
-    return silver.groupBy("delinquency_bucket").agg(
+def portfolio_performance(silver: DataFrame, by: tuple[str, ...] = (), as_of: date | None = None) -> DataFrame:
+    """Loans and money per delinquency bucket (and ``by`` groups).
+
+    With ``as_of``, the whole months from the last payment to it are a group too.
+    """
+    keys = [*by, "delinquency_bucket"]
+    if as_of is not None:
+        keys.append(months_apart(F.col("last_pymnt_d_parsed"), F.lit(as_of)).alias("months_since_payment"))
+    return silver.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("loans"),
         money_sum("funded_amnt").cast("double").alias("funded_amount"),
         money_sum("out_prncp").cast("double").alias("outstanding_principal"),
@@ -96,29 +102,38 @@ def delinquency_ageing(silver: DataFrame, as_of: date | None = None) -> DataFram
     )
 
 
-def origination_mix(silver: DataFrame, dimensions: tuple[str, ...] = ("grade", "purpose", "addr_state")) -> DataFrame:
-    """Loans, volume and share of the month's volume per issue month and value.
+PERIODS = ("month", "quarter", "year")
+
+
+def origination_mix(
+    silver: DataFrame, dimensions: tuple[str, ...] = ("grade", "purpose", "addr_state"), period: str = "month"
+) -> DataFrame:
+    """Loans, volume and share of the period's volume per issue period and value.
 
-    One scan feeds every dimension: each row is fanned out once per
+    ``period`` is ``month``, ``quarter`` or ``year``; the column ``issue_<period>`` holds its
+    first day.  One scan feeds every dimension: each row is fanned out once per
     dimension before the partial aggregation.
     """
+    if period not in PERIODS:
+        raise ValueError(f"period {period} is none of {', '.join(PERIODS)}")
+    issued = f"issue_{period}"
     fan = F.inline(
         F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value_text")) for d in dimensions])
     )
     stacked = silver.select(
-        F.col("issue_d_parsed").alias("issue_month"), money("loan_amnt").alias("amount"), fan
+        F.trunc("issue_d_parsed", period).alias(issued), money("loan_amnt").alias("amount"), fan
     )
-    agg = stacked.groupBy("dimension", "issue_month", "value_text").agg(
+    agg = stacked.groupBy("dimension", issued, "value_text").agg(
         F.count(F.lit(1)).alias("loans"), F.sum("amount").alias("volume")
     )
-    month_total = F.sum("volume").over(Window.partitionBy("dimension", "issue_month"))
+    period_total = F.sum("volume").over(Window.partitionBy("dimension", issued))
     return agg.select(
         "dimension",
-        "issue_month",
+        issued,
         "value_text",
         "loans",
         F.col("volume").cast("double").alias("volume"),
-        ratio(F.col("volume"), month_total).alias("share"),
+        ratio(F.col("volume"), period_total).alias("share"),
     )
 
 
@@ -432,48 +447,58 @@ def charge_off_chances(rates: DataFrame, months: int) -> DataFrame:
     return found.select(F.element_at(states, F.col("at") + 1).alias("delinquency_bucket"), "chance")
 
 
-def recovery_rate(silver: DataFrame) -> DataFrame:
-    """Recoveries over unpaid funded principal of charged-off loans, total and per grade."""
+def _with_total(rows: DataFrame, by: tuple[str, ...], scope: str, *sums: Column) -> DataFrame:
+    """``sums`` over all rows and per group of the ``by`` columns, told apart by ``scope``."""
+    if not by:
+        return rows.groupBy(F.lit("total").alias("scope")).agg(*sums)
+    agg = rows.groupingSets([[], list(by)], *by).agg(*sums, F.grouping(by[0]).alias("_total"))
+    return agg.withColumn("scope", F.when(F.col("_total") == 1, F.lit("total")).otherwise(F.lit(scope)))
+
+
+def recovery_rate(silver: DataFrame, by: tuple[str, ...] = ("grade",)) -> DataFrame:
+    """Recoveries over unpaid funded principal of charged-off loans, total and per ``by`` group.
+
+    ``scope`` is ``total`` or the names of the ``by`` columns.
+    """
     exposure = money("funded_amnt") - money("total_rec_prncp")
-    agg = (
-        silver.where(is_charged_off())
-        .groupingSets([[], ["grade"]], "grade")
-        .agg(
-            F.count(F.lit(1)).alias("charged_off_loans"),
-            money_sum("recoveries").alias("recoveries"),
-            F.sum(exposure).alias("exposure"),
-            F.grouping("grade").alias("g"),
-        )
+    agg = _with_total(
+        silver.where(is_charged_off()),
+        by,
+        "_".join(by),
+        F.count(F.lit(1)).alias("charged_off_loans"),
+        money_sum("recoveries").alias("recovered"),
+        F.sum(exposure).alias("exposure"),
     )
     return agg.select(
-        F.when(F.col("g") == 1, F.lit("total")).otherwise(F.lit("grade")).alias("scope"),
-        "grade",
+        "scope",
+        *by,
         "charged_off_loans",
-        F.col("recoveries").cast("double").alias("recoveries"),
+        F.col("recovered").cast("double").alias("recoveries"),
         F.col("exposure").cast("double").alias("exposure"),
-        ratio("recoveries", "exposure").alias("recovery_rate"),
+        ratio("recovered", "exposure").alias("recovery_rate"),
     )
 
 
-def portfolio_at_risk(silver: DataFrame) -> DataFrame:
-    """Share of open principal more than 30 and 15 days late, total and per state."""
+def portfolio_at_risk(silver: DataFrame, by: tuple[str, ...] = ("addr_state",)) -> DataFrame:
+    """Share of open principal more than 30 and 15 days late, total and per ``by`` group.
+
+    ``scope`` is ``total`` or the names of the ``by`` columns, with ``state`` for ``addr_state``.
+    """
     prncp = money("out_prncp")
     bucket = F.col("delinquency_bucket")
-    agg = (
-        silver.where(is_open())
-        .groupingSets([[], ["addr_state"]], "addr_state")
-        .agg(
-            F.count(F.lit(1)).alias("open_loans"),
-            F.sum(prncp).alias("open_principal"),
-            F.sum(F.when(bucket.isin(*schema.PAR30_BUCKETS), prncp)).alias("late_30"),
-            F.sum(F.when(bucket.isin(*schema.PAR15_BUCKETS), prncp)).alias("late_15"),
-            F.grouping("addr_state").alias("g"),
-        )
+    agg = _with_total(
+        silver.where(is_open()),
+        by,
+        "_".join("state" if name == "addr_state" else name for name in by),
+        F.count(F.lit(1)).alias("open_loans"),
+        F.sum(prncp).alias("open_principal"),
+        F.sum(F.when(bucket.isin(*schema.PAR30_BUCKETS), prncp)).alias("late_30"),
+        F.sum(F.when(bucket.isin(*schema.PAR15_BUCKETS), prncp)).alias("late_15"),
     )
     zero = F.lit(0).cast(MONEY)
     return agg.select(
-        F.when(F.col("g") == 1, F.lit("total")).otherwise(F.lit("state")).alias("scope"),
-        "addr_state",
+        "scope",
+        *by,
         "open_loans",
         F.col("open_principal").cast("double").alias("open_principal"),
         ratio(F.coalesce("late_30", zero), "open_principal").alias("par_30"),

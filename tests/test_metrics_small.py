@@ -180,3 +180,34 @@ def test_collection_efficiency_caps_payments_at_the_installment(spark):
     later = [paid("1", "400"), paid("2", "120"), paid("3", "90"), paid("4", "10")]
     got = metrics.collection_efficiency(silver(spark, earlier), silver(spark, later)).collect()
     assert [tuple(r) for r in got] == [("current", 4, 3, 150.0, 310.0, 70.0, 70 / 150)]
+
+
+def test_metrics_split_by_any_columns(spark):
+    loans = [
+        loan("1", "Charged Off", "0", grade="A", addr_state="CA", recoveries="60.00"),
+        loan("2", "Charged Off", "0", grade="A", addr_state=None, recoveries="120.00"),
+        loan("3", "Late (31-120 days)", "100.00", grade=None, issued="Mar-2018", paid="Jan-2018"),
+        loan("4", "Current", "300.00", grade="B", issued="Apr-2018", paid="Feb-2018"),
+        loan("5", "Late (16-30 days)", "100.00", grade="B", issued="garbage", paid=None),
+    ]
+    df = silver(spark, loans)
+    found = {(r["scope"], r["grade"], r["addr_state"]): r["recovery_rate"] for r in metrics.recovery_rate(df, by=("grade", "addr_state")).collect()}
+    assert found == {("total", None, None): 0.15, ("grade_addr_state", "A", "CA"): 0.1, ("grade_addr_state", "A", None): 0.2}
+    assert [tuple(r) for r in metrics.recovery_rate(df, by=()).collect()] == [("total", 2, 180.0, 1200.0, 0.15)]
+    risk = {(r["scope"], r["grade"]): (r["open_loans"], r["par_30"], r["par_15"]) for r in metrics.portfolio_at_risk(df, by=("grade",)).collect()}
+    assert risk == {("total", None): (3, 0.2, 0.4), ("grade", None): (1, 1.0, 1.0), ("grade", "B"): (2, 0.0, 0.25)}
+
+    quarters = metrics.origination_mix(df, ("grade",), period="quarter").collect()
+    assert {(r["issue_quarter"], r["value_text"]): (r["loans"], r["share"]) for r in quarters} == {
+        (dt.date(2018, 1, 1), "A"): (2, pytest.approx(2 / 3)),
+        (dt.date(2018, 1, 1), None): (1, pytest.approx(1 / 3)),
+        (dt.date(2018, 4, 1), "B"): (1, 1.0),
+        (None, "B"): (1, 1.0),
+    }
+    with pytest.raises(ValueError, match="week"):
+        metrics.origination_mix(df, period="week")
+
+    months = metrics.portfolio_performance(df, by=("grade",), as_of=dt.date(2018, 6, 1)).collect()
+    assert {(r["grade"], r["delinquency_bucket"], r["months_since_payment"]): r["loans"] for r in months} == {
+        ("A", "charged_off", 0): 2, (None, "late_late", 5): 1, ("B", "current", 4): 1, ("B", "late_early", None): 1,
+    }
