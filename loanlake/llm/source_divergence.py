@@ -173,20 +173,23 @@ def pair_distances(counted: DataFrame, sources: DataFrame) -> DataFrame:
     language's number of ``kept`` terms.
     """
     a, b = sources.alias("a"), sources.alias("b")
-    pair = ["a.lang", "a.source", F.col("b.source").alias("item")]
-    two = (F.col("a.lang") == F.col("b.lang")) & (F.col("a.source") != F.col("b.source"))
+    # A distance is the same both ways, so each pair is summed once, under its first source.
+    pair = ["a.lang", F.least("a.source", "b.source").alias("source"), F.greatest("a.source", "b.source").alias("item")]
+    same_lang = F.col("a.lang") == F.col("b.lang")
     neither = _distance("a.unused", "b.unused")
     # As if no source used any term; what follows corrects this for the terms that one or both use.
-    none_used = a.join(b, two).select(*pair, (F.col("a.kept") * neither).alias("value"))
+    none_used = a.join(b, same_lang & (F.col("a.source") < F.col("b.source"))).select(*pair, (F.col("a.kept") * neither).alias("value"))
     alike = counted.groupBy("lang", "source", "p", "unused").agg(F.count("*").alias("n")).alias("a")
-    one = alike.join(b, two).select(*pair, (F.col("n") * (_distance("a.p", "b.unused") - neither)).alias("value"))
-    other_way = one.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value")
+    one = alike.join(b, same_lang & (F.col("a.source") != F.col("b.source"))).select(
+        *pair, (F.col("n") * (_distance("a.p", "b.unused") - neither)).alias("value")
+    )
     a, b = counted.alias("a"), counted.alias("b")
-    both = a.join(b, (F.col("a.ordinal") == F.col("b.ordinal")) & (F.col("a.source") != F.col("b.source"))).select(
+    both = a.join(b, (F.col("a.ordinal") == F.col("b.ordinal")) & (F.col("a.source") < F.col("b.source"))).select(
         *pair, (_distance("a.p", "b.p") - _distance("a.p", "b.unused") - _distance("a.unused", "b.p") + neither).alias("value")
     )
-    parts = none_used.union(one).union(other_way).union(both)
-    return parts.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    sums = none_used.union(one).union(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    other_way = F.struct(F.col("item").alias("source"), F.col("source").alias("item"), "value")
+    return sums.select("lang", F.inline(F.array(F.struct("source", "item", "value"), other_way)))
 
 
 def source_divergence(
@@ -225,7 +228,9 @@ def source_divergence(
     sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(sizes, "lang", "left").fillna(0, ["kept"])
     sources = sources.withColumn("unused", _share("0", "total", "kept"))
     used = counts.where("ordinal is not null")
-    counted = used.join(sources, ["lang", "source"]).withColumn("p", _share("n", "total", "kept"))
+    # Written, as four joins and sums read the shares.
+    used.join(sources, ["lang", "source"]).withColumn("p", _share("n", "total", "kept")).write.parquet(f"{folder}/shares")
+    counted = spark.read.parquet(f"{folder}/shares")
     pairs = pair_distances(counted.select("lang", "source", "ordinal", "p", "unused"), sources)
 
     overall = sources.groupBy("lang").agg(F.sum("total").alias("total"), F.first("kept").alias("kept"))
