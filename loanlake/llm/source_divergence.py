@@ -228,8 +228,9 @@ def source_divergence(
     sources = counts.groupBy("lang", "source").agg(F.sum("n").alias("total")).join(sizes, "lang", "left").fillna(0, ["kept"])
     sources = sources.withColumn("unused", _share("0", "total", "kept"))
     used = counts.where("ordinal is not null")
-    # Written, as four joins and sums read the shares.
-    used.join(sources, ["lang", "source"]).withColumn("p", _share("n", "total", "kept")).write.parquet(f"{folder}/shares")
+    # Written, as four joins and sums read the shares; in a file per core, as each row meets many sources there.
+    shares = used.join(sources, ["lang", "source"]).withColumn("p", _share("n", "total", "kept"))
+    shares.repartition(spark.sparkContext.defaultParallelism, "ordinal").write.parquet(f"{folder}/shares")
     counted = spark.read.parquet(f"{folder}/shares")
     pairs = pair_distances(counted.select("lang", "source", "ordinal", "p", "unused"), sources)
 
