@@ -30,13 +30,13 @@ def merge_delivery(spark: SparkSession, silver_path: str, delivered: DataFrame,
     table = versions.latest(spark, silver_path)
     if table is None:
         raise ValueError(f"{silver_path} has no published version to merge into")
-    conflicts = refresh.conflicting_ids(delivered).select("id")
-    aside = delivered.join(conflicts, "id", "left_semi").withColumn("batch", F.lit(batch_id))
-    tables.write_batch(aside, quarantine_path, ("batch",))
+    rows, conflicts = refresh.distinct_rows(spark, delivered)
+    aside = rows.join(conflicts, "id", "left_semi").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    tables.write_batch(aside.select(*delivered.columns, F.lit(batch_id).alias("batch")), quarantine_path, ("batch",))
     if table.batch_id == batch_id:
         earlier = versions.latest(spark, silver_path, before=table.number)
         return earlier.number if earlier else table.number
-    refresh.upsert(spark, silver_path, delivered.join(conflicts, "id", "left_anti"), batch_id=batch_id)
+    refresh.merge(spark, silver_path, rows.drop("copies").join(conflicts, "id", "left_anti"), batch_id=batch_id)
     return table.number
 
 

@@ -68,9 +68,16 @@ class ConflictingBatch(ValueError):
     """The batch holds two different rows for one id."""
 
 
-def conflicting_ids(batch: DataFrame, key: str = "id") -> DataFrame:
-    """Ids with two or more different rows in ``batch`` (exact repeats are one row)."""
-    return batch.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where(F.col("versions") > 1)
+def distinct_rows(spark: SparkSession, batch: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of ``batch`` with their number of ``copies``, and the keys that have two or more such rows.
+
+    Both are written to a working folder, so whole rows are compared only once.
+    """
+    folder = workspace.new_folder(spark, "batch")
+    batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("copies")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    rows.groupBy(key).agg(F.count(F.lit(1)).alias("versions")).where("versions > 1").select(key).write.parquet(f"{folder}/conflicts")
+    return rows, spark.read.parquet(f"{folder}/conflicts")
 
 
 def upsert(
@@ -90,16 +97,28 @@ def upsert(
     shares all others with the one before.  Readers never see a partial merge and the
     folders the plan reads are never overwritten.  Reapplying a batch changes nothing.
 
-    The batch is deduplicated once, into the working folder.  Years are found by
-    reading only keys and years of the target.  Adaptive execution broadcasts the batch's
-    keys only when their measured shuffle output is below the session's broadcast
-    threshold, and splits skewed target keys.
+    The batch is deduplicated once, into the working folder.
     """
-    staged = workspace.new_folder(spark, "batch")
-    batch.distinct().write.parquet(staged)
-    incoming = spark.read.parquet(staged)
-    if conflicting_ids(incoming, key).limit(1).count() > 0:
+    rows, conflicts = distinct_rows(spark, batch, key)
+    if not conflicts.isEmpty():
         raise ConflictingBatch(f"batch holds different rows for one {key}")
+    return merge(spark, table_root, rows.drop("copies"), key, fmt, batch_id)
+
+
+def merge(
+    spark: SparkSession,
+    table_root: str,
+    incoming: DataFrame,
+    key: str = "id",
+    fmt: str = "parquet",
+    batch_id: str | None = None,
+) -> UpsertReport:
+    """Merge rows with one row per ``key`` as ``upsert`` does.
+
+    Years are found by reading only keys and years of the target.  Adaptive execution
+    broadcasts the batch's keys only when their measured shuffle output is below the
+    session's broadcast threshold, and splits skewed target keys.
+    """
     previous = versions.latest(spark, table_root)
     if previous is None and tables.holds_data(spark, table_root):
         raise ValueError(f"{table_root} holds data but no published version; build it with a refresh first")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlake import schema
 from loanlake.operators import clean
-from loanlake.plans import audit, close, history, jobs, running_profile
+from loanlake.plans import audit, close, history, jobs, refresh, running_profile
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables, versions
 
@@ -130,6 +130,18 @@ def test_a_close_stopped_between_two_tables_can_be_repeated(spark, odd_dir, monk
     assert spark.read.parquet(f"{roots[0]}/quarantine").select("id").distinct().count() > 0
 
 
+def test_rows_set_aside_keep_their_repeats(spark):
+    """Made-up rows: id 1 has two different rows, one of them twice; id 2 is exact twice."""
+    batch = spark.createDataFrame([("1", "A"), ("1", "A"), ("1", None), ("2", "B"), ("2", "B"), ("3", "C")], "id string, grade string")
+    rows, conflicts = refresh.distinct_rows(spark, batch)
+    assert sorted((r["id"], r["grade"] or "", r["copies"]) for r in rows.collect()) == [("1", "", 1), ("1", "A", 2), ("2", "B", 2), ("3", "C", 1)]
+    assert [r["id"] for r in conflicts.collect()] == ["1"]
+    root = scratch()
+    versions.publish(spark, root, [], "april")
+    close.merge_delivery(spark, root, batch, f"{root}/aside", "april")
+    assert sorted((r["id"], r["grade"] or "") for r in spark.read.parquet(f"{root}/aside").collect()) == [("1", ""), ("1", "A"), ("1", "A")]
+
+
 def test_a_restored_version_equals_the_first(spark, odd_dir):
     rows = {(r["version"], r["issue_year"]): r for r in jobs.merge_rollback(spark, odd_dir).collect()}
     for (version, year), row in rows.items():
