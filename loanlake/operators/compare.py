@@ -48,25 +48,29 @@ def version_changes(versions: list[DataFrame]) -> DataFrame:
     A year has ``changed`` if its rows, repeats counted, differ from the version before in any
     column; always in the first.  Equal rows are counted by a 128-bit digest, one per distinct
     row and year, and only the sums over those counts are compared between versions.
+    Versions of the same files, such as a restored one and its original, are read once.
     """
     year = schema.PARTITION_COLUMN
+    sources = [next(at for at, other in enumerate(versions) if rows.sameSemantics(other)) for rows in versions]
     parts = []
-    for number, rows in enumerate(versions, 1):
+    for at in sorted(set(sources)):
+        rows = versions[at]
         every = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
         principal = F.when(is_open(), money("out_prncp"))
-        parts.append(rows.select(F.lit(number).alias("version"), year, "id", F.md5(every).alias("row"), principal.alias("principal")))
+        parts.append(rows.select(F.lit(at).alias("source"), year, "id", F.md5(every).alias("row"), principal.alias("principal")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.union(part)
-    # How often each distinct row occurs in every version, side by side.
-    counts = [F.count_if(F.col("version") == n).alias(f"n{n}") for n in range(1, len(versions) + 1)]
-    differs = [F.lit(True)] + [F.max(F.col(f"n{n}") != F.col(f"n{n - 1}")) for n in range(2, len(versions) + 1)]
+    # How often each distinct row occurs in every source, side by side.
+    counts = [F.count_if(F.col("source") == at).alias(f"n{at}") for at in sorted(set(sources))]
+    differs = [F.lit(True)] + [F.max(F.col(f"n{at}") != F.col(f"n{before}")) for before, at in zip(sources, sources[1:])]
     changed = rows.groupBy(year, "row").agg(*counts).groupBy(year).agg(F.array(*differs).alias("changed"))
-    figures = rows.groupBy("version", year).agg(
+    figures = rows.groupBy("source", year).agg(
         F.count("*").alias("loans"), F.count_distinct("id").alias("distinct_ids"), F.sum("principal").alias("open_principal")
     )
     every_year = changed.select(year, F.posexplode("changed").alias("at", "changed")).withColumn("version", F.col("at") + 1)
-    joined = every_year.join(figures, ["version", year], "left").fillna(0, ["loans", "distinct_ids"])
+    sourced = every_year.withColumn("source", F.element_at(F.array(*map(F.lit, sources)), F.col("version")))
+    joined = sourced.join(figures, ["source", year], "left").fillna(0, ["loans", "distinct_ids"])
     in_order = Window.partitionBy(year).orderBy("version")
     present = joined.withColumn("held", F.lag("loans", 1, 0).over(in_order)).where("loans > 0 or held > 0")
     principal = F.coalesce("open_principal", F.lit(0)).cast("double").alias("open_principal")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlake import schema
-from loanlake.operators import clean
+from loanlake.operators import clean, compare
 from loanlake.plans import audit, close, history, jobs, refresh, running_profile
 from loanlake.plans.runs import RunStamp
 from loanlake.sources import tables, versions
@@ -142,6 +142,26 @@ def test_rows_set_aside_keep_their_repeats(spark):
     assert sorted((r["id"], r["grade"] or "") for r in spark.read.parquet(f"{root}/aside").collect()) == [("1", ""), ("1", "A"), ("1", "A")]
 
 
+def test_versions_of_the_same_files_are_read_once(spark):
+    root = scratch()
+    loans = "id string, issue_year string, out_prncp double, delinquency_bucket string, loan_status_normalized string"
+    for name, principal in (("first", 5.0), ("merged", 7.0)):
+        spark.createDataFrame([("1", "2018", principal, "current", "Current")], loans).write.parquet(f"{root}/{name}")
+
+    def changes(*names):
+        return compare.version_changes([spark.read.parquet(f"{root}/{name}") for name in names])
+
+    restored = changes("first", "merged", "first")
+    got = sorted((r["version"], r["open_principal"], r["changed"]) for r in restored.collect())
+    assert got == [(1, 5.0, True), (2, 7.0, True), (3, 5.0, True)]
+    assert [r["changed"] for r in changes("first", "first").orderBy("version").collect()] == [True, False]
+
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    assert scans(restored) == scans(changes("first", "merged")) > 0
+
+
 def test_a_restored_version_equals_the_first(spark, odd_dir):
     rows = {(r["version"], r["issue_year"]): r for r in jobs.merge_rollback(spark, odd_dir).collect()}
     for (version, year), row in rows.items():
