@@ -269,6 +269,18 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
         joined = nodes.join(found, F.col(node) == F.col("_node"), "left")
         return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
 
+    def merged(links: DataFrame) -> DataFrame:
+        """``roots`` once the groups at both ends of every link are one.
+
+        Many links between the same two groups count once, so a large group costs no more than a small one.
+        """
+        if links.isEmpty():
+            return roots
+        ends = rooted(rooted(links, "a", "a_root"), "b", "b_root").where("a_root != b_root")
+        tops = components(ends.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")), tables)
+        moved = rooted(roots, "root", "top", tops).select("node", F.col("top").alias("root"))
+        return tables.keep(moved.union(tops).distinct())
+
     def apart_from_hub(rows: DataFrame) -> DataFrame:
         """Members not yet grouped with the most typical member of their bucket."""
         placed = rooted(rows, "member.node", "root")
@@ -283,11 +295,8 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
     roots = docs.sparkSession.createDataFrame([], "node long, root long")
     # The same few hubs lead most buckets of a large group, so one comparison each joins most of it.
     first = hub_pairs(apart_from_hub(buckets)).groupBy("a").agg(F.min("hub").alias("hub"))
-    nearest = verified(first.select("a", F.col("hub.node").alias("b"))).toDF("node", "hub")
-    # A hub leads to its own hub, if any.  Longer chains only cost comparisons that were not needed.
-    roots = tables.keep(rooted(nearest, "hub", "root", nearest.toDF("node", "root")).select("node", "root"))
-    second = verified(hub_pairs(apart_from_hub(buckets)).select("a", F.col("hub.node").alias("b")))
-    roots = components(roots.toDF("a", "b").union(second), tables)
+    roots = merged(verified(first.select("a", F.col("hub.node").alias("b"))))
+    roots = merged(verified(hub_pairs(apart_from_hub(buckets)).select("a", F.col("hub.node").alias("b"))))
     apart = apart_from_hub(buckets).select(*bucket, F.col("member").alias("x"), F.col("root").alias("x_root"))
     others = rooted(buckets.join(apart.select(bucket).distinct(), bucket), "member.node", "root")
     traits = classes.select("node", "sketches").join(marked.select("node", "parity"), "node")
@@ -297,9 +306,7 @@ def _grouped(docs: DataFrame, least_similarity: float) -> DataFrame:
     few = _few_differ("x_parity", "parity", F.col("x.n") + F.col("member.n"), least_similarity)
     may_match = _may_match("x", "member", least_similarity) & few & first_shared
     still = apart.join(others, bucket).where((F.col("x_root") != F.col("root")) & may_match)
-    more = verified(still.select(F.least("x.node", "member.node").alias("a"), F.greatest("x.node", "member.node").alias("b")))
-    if not more.isEmpty():
-        roots = components(roots.toDF("a", "b").union(more), tables)
+    roots = merged(verified(still.select(F.least("x.node", "member.node").alias("a"), F.greatest("x.node", "member.node").alias("b"))))
 
     named = rooted(members.select("id", "key", "row", "digest").join(classes.select("digest", "node"), "digest"), "node", "root")
     groups = named.groupBy("root").agg(F.count("*").alias("size"), F.min(F.struct("id", "key", "row")).alias("first"))

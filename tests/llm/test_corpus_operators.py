@@ -296,6 +296,27 @@ def test_near_copies_equal_a_brute_force_search(spark):
     assert {r["doc_id"]: r["group_id"] for r in near_copies.near_copies(docs).collect()} == dict(enumerate(root))
 
 
+def test_links_within_a_large_group_are_followed_once(spark, monkeypatch):
+    """Groups that later comparisons join are merged as groups, not member by member."""
+    rng = np.random.default_rng(7)
+    text, texts = words(rng, 120).split(), []
+    for i in range(150):
+        if i % 3 == 0:
+            text = list(text)
+            text[int(rng.integers(120))] = f"new{i}"
+        texts.append(" ".join([*text[:60], f"own{i}", *text[61:]]))
+    followed, components = [], near_copies.components
+
+    def counted(edges, tables):
+        followed.append(edges.distinct().count())
+        return components(edges, tables)
+
+    monkeypatch.setattr(near_copies, "components", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["group_id"] for r in near_copies.near_copies(docs).collect()} == {0}
+    assert len(followed) > 1 and sum(followed) < 4 * len(texts)
+
+
 def test_recurring_lines_go_from_all_but_the_first(spark, odd):
     notice = "Posted on {} by the staff of our small town library desk"
     rows = [(i, f"own line number {'abcdef'[i]} {'ghijkl'[i]}\n{notice.format(2000 + i)}\nYes", i) for i in range(6)]
